@@ -1,0 +1,20 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Code lists (municipalities, reasons) and file lists stay far below this; larger sides are shuffled instead.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave the join to a shuffle.
+
+    The check reads at most ``max_rows + 1`` rows of the (already projected) side, so it is cheap for the small
+    code lists it is meant for, and a side that outgrows the bound falls back to a sort-merge join, where
+    adaptive execution can still split skewed keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
