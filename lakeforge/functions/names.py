@@ -15,12 +15,18 @@ Renaming happens by position (``toDF``), so raw names holding dots never go thro
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The cleaning functions run inside Python workers (Arrow-batched UDFs); shipping them by value means executors
+# need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 COLLAPSE_MODES = ("once", "none")
 
 
