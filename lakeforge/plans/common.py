@@ -39,3 +39,30 @@ def ratio(num: Column, den: Column) -> Column:
 def stack(*entries: Column) -> Column:
     """Turn one wide row into several rows: each entry is a struct, all with the same fields."""
     return F.inline(F.array(*entries))
+
+
+# DuckDB SQL: the landed rows with the bronze conversions, as a CTE named ``parsed`` (reference SQL for tests).
+_INT = "TRY_CAST(CASE WHEN regexp_full_match({c}, '\\s*[+-]?[0-9]+\\s*') THEN trim({c}) END AS INTEGER)"
+_DEC = "TRY_CAST(trim(replace({c}, ',', '.')) AS DOUBLE)"
+_PAY = (
+    "vl_remun_dezembro_nom", "vl_remun_dezembro_sm", "vl_remun_media_nom", "vl_remun_media_sm",
+    "vl_rem_janeiro_sc", "vl_rem_fevereiro_sc", "vl_rem_marco_sc", "vl_rem_abril_sc", "vl_rem_maio_sc",
+    "vl_rem_junho_sc", "vl_rem_julho_sc", "vl_rem_agosto_sc", "vl_rem_setembro_sc", "vl_rem_outubro_sc",
+    "vl_rem_novembro_sc",
+)
+_CODES = (
+    "mes_admissao", "vinculo_ativo_31_12", "tipo_vinculo", "sexo_trabalhador", "idade", "raca_cor",
+    "escolaridade_apos_2005", "qtd_hora_contr", "tamanho_estabelecimento", "ind_trab_intermitente",
+)
+PARSED_RECORDS_CTE = (
+    "parsed AS (SELECT * REPLACE ("
+    + ", ".join(
+        [_INT.format(c=c) + f" AS {c}" for c in ("municipio", "motivo_desligamento") + _CODES]
+        + ["TRY_CAST(regexp_extract(mes_desligamento, '^\\s*([0-9]+)(\\.[0-9]+)?\\s*$', 1) AS INTEGER)"
+           " AS mes_desligamento"]
+        + [_DEC.format(c=c) + f" AS {c}" for c in _PAY]
+    )
+    + "), TRY_CAST(substr(municipio, 1, 2) AS INTEGER) AS uf, "
+    + _DEC.format(c="tempo_emprego")
+    + " AS tenure FROM employment_raw)"
+)

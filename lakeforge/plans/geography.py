@@ -14,7 +14,7 @@ from lakeforge.functions.names import nfc_trim_col
 from lakeforge.operators.frequency import top_k
 from lakeforge.operators.joins import bounded_broadcast
 from lakeforge.operators.records import is_terminated
-from lakeforge.plans.common import count_if, ratio, raw_records, read_table, records, stack
+from lakeforge.plans.common import PARSED_RECORDS_CTE, count_if, ratio, raw_records, read_table, records, stack
 
 
 def _municipality_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,3 +146,79 @@ def monthly_headcount_by_state(spark: SparkSession, tables_dir: str) -> DataFram
     return wide.select(
         "uf", stack(*[F.struct(F.lit(m).alias("month"), F.col(f"h{m}").alias("headcount")) for m in range(1, 13)])
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over the landing tables registered as views.
+TURNOVER_BY_STATE_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT uf, COUNT(*) AS records, COUNT(*) FILTER (WHERE motivo_desligamento <> 0) AS terminated,
+       COUNT(*) FILTER (WHERE vinculo_ativo_31_12 = 1) AS active_dec31,
+       (COUNT(*) FILTER (WHERE motivo_desligamento <> 0)) / COUNT(*) AS termination_rate
+FROM parsed GROUP BY uf
+"""
+
+RECORDS_BY_REGION_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT m.region, COUNT(*) AS records, COUNT(*) FILTER (WHERE p.motivo_desligamento <> 0) AS terminated,
+       COUNT(DISTINCT m.municipality_code) AS municipalities
+FROM parsed p LEFT JOIN municipalities m ON p.municipio = m.municipality_code
+GROUP BY m.region
+"""
+
+HEAVY_HITTER_MUNICIPALITIES_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+c AS (SELECT municipio, COUNT(*) AS records FROM parsed WHERE municipio IS NOT NULL GROUP BY municipio)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY records DESC, municipio) AS INTEGER) AS position, municipio, records,
+       records / (SELECT COUNT(*) FROM employment_raw) AS share
+FROM c ORDER BY records DESC, municipio LIMIT 20
+"""
+
+STATE_EMPLOYMENT_RANK_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+c AS (SELECT uf, COUNT(*) AS records FROM parsed GROUP BY uf)
+SELECT uf, records, records / (SELECT COUNT(*) FROM employment_raw) AS share,
+       CAST(RANK() OVER (ORDER BY records DESC) AS INTEGER) AS rank
+FROM c WHERE uf IS NOT NULL
+"""
+
+ACTIVE_DECEMBER_BY_MUNICIPALITY_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT p.municipio, trim(nfc_normalize(m.name)) AS name, m.state_abbr, COUNT(*) AS active
+FROM parsed p LEFT JOIN municipalities m ON p.municipio = m.municipality_code
+WHERE p.vinculo_ativo_31_12 = 1 AND p.municipio IS NOT NULL
+GROUP BY ALL
+"""
+
+MUNICIPALITY_TURNOVER_RANKING_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+c AS (SELECT municipio, COUNT(*) AS records, COUNT(*) FILTER (WHERE motivo_desligamento <> 0) AS terminated
+      FROM parsed WHERE municipio IS NOT NULL GROUP BY municipio HAVING COUNT(*) >= 200),
+r AS (SELECT *, terminated / records AS rate FROM c)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY rate DESC, records DESC, r.municipio) AS INTEGER) AS position,
+       r.municipio, trim(nfc_normalize(m.name)) AS name, records, terminated, rate
+FROM r LEFT JOIN municipalities m ON r.municipio = m.municipality_code
+ORDER BY rate DESC, records DESC, r.municipio LIMIT 10
+"""
+
+UNMATCHED_MUNICIPALITY_CODES_SQL = """
+WITH c AS (SELECT municipio AS raw_code, COUNT(*) AS rows FROM employment_raw
+           WHERE municipio IS NOT NULL GROUP BY municipio),
+p AS (SELECT raw_code, rows,
+             TRY_CAST(CASE WHEN regexp_full_match(raw_code, '\\s*[+-]?[0-9]+\\s*') THEN trim(raw_code) END AS INTEGER)
+             AS municipio
+      FROM c)
+SELECT raw_code, municipio,
+       substr(raw_code, 1, 2) IN (SELECT CAST(state_code AS VARCHAR) FROM municipalities) AS state_listed, rows
+FROM p WHERE municipio IS NULL OR municipio NOT IN (SELECT municipality_code FROM municipalities)
+"""
+
+MONTHLY_HEADCOUNT_BY_STATE_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+k AS (SELECT * FROM parsed WHERE uf IS NOT NULL AND mes_admissao IS NOT NULL)
+SELECT s.uf, m.month,
+       COUNT(k.uf) AS headcount
+FROM (SELECT DISTINCT uf FROM k) s CROSS JOIN range(1, 13) AS m(month)
+LEFT JOIN k ON k.uf = s.uf AND k.mes_admissao <= m.month
+           AND (k.motivo_desligamento = 0 OR k.mes_desligamento IS NULL OR k.mes_desligamento > m.month)
+GROUP BY s.uf, m.month
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeforge.config import MONTHLY_PAY_COLUMNS, PAY_COLUMNS
 from lakeforge.functions.values import decimal_comma
 from lakeforge.operators.frequency import top_k
-from lakeforge.plans.common import count_if, ratio, raw_records, records, stack, strip_ws
+from lakeforge.plans.common import PARSED_RECORDS_CTE, count_if, ratio, raw_records, records, stack, strip_ws
 
 # Pay column of each month of the reference year: January..November, then December's nominal pay.
 MONTH_PAY_COLUMNS = MONTHLY_PAY_COLUMNS + ("vl_remun_dezembro_nom",)
@@ -203,3 +203,86 @@ def pay_quantiles_by_state(spark: SparkSession, tables_dir: str, accuracy: int =
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("uf", "n", *[F.col("q")[i].alias(name) for i, name in enumerate(["p25", "p50", "p75", "p90"])])
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over the landing tables registered as views.
+_MONTHS_SQL = ", ".join(
+    f"({m}, {c})" for m, c in enumerate(MONTH_PAY_COLUMNS, start=1)
+)
+
+MONTHLY_PAY_TOTALS_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+long AS (SELECT m, v FROM parsed, LATERAL (VALUES {_MONTHS_SQL}) AS t(m, v))
+SELECT m AS month, COALESCE(SUM(v), 0) AS total_pay, COUNT(*) FILTER (WHERE v > 0) AS paid_records,
+       CASE WHEN COUNT(*) FILTER (WHERE v > 0) > 0 THEN COALESCE(SUM(v), 0) / COUNT(*) FILTER (WHERE v > 0) END
+       AS mean_paid
+FROM long GROUP BY m
+"""
+
+MONTHLY_PAY_BY_STATE_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+long AS (SELECT uf, m, v FROM parsed, LATERAL (VALUES {_MONTHS_SQL}) AS t(m, v) WHERE uf IS NOT NULL)
+SELECT uf, m AS month, COALESCE(SUM(v), 0) AS total_pay, COUNT(*) FILTER (WHERE v > 0) AS paid_records
+FROM long GROUP BY uf, m
+"""
+
+PAY_MONTH_OVER_MONTH_BY_STATE_SQL = f"""
+WITH s AS ({MONTHLY_PAY_BY_STATE_SQL}),
+l AS (SELECT uf, month, total_pay, LAG(total_pay) OVER (PARTITION BY uf ORDER BY month) AS previous_pay FROM s)
+SELECT uf, month, total_pay, previous_pay, total_pay - previous_pay AS change,
+       CASE WHEN previous_pay <> 0 THEN (total_pay - previous_pay) / previous_pay END AS change_ratio
+FROM l WHERE month >= 2
+"""
+
+AVERAGE_PAY_BY_STATE_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT uf, COUNT(*) FILTER (WHERE vl_remun_media_nom > 0) AS paid_records,
+       AVG(vl_remun_media_nom) FILTER (WHERE vl_remun_media_nom > 0) AS mean_pay,
+       AVG(vl_remun_media_sm) FILTER (WHERE vl_remun_media_sm > 0) AS mean_pay_sm
+FROM parsed WHERE uf IS NOT NULL GROUP BY uf
+"""
+
+ANNUAL_PAY_BY_OCCUPATION_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT trim(cbo_ocupacao_2002) AS occupation, COUNT(*) AS records,
+       SUM({" + ".join(f"COALESCE({c}, 0)" for c in MONTH_PAY_COLUMNS)}) AS annual_pay,
+       SUM({" + ".join(f"COALESCE({c}, 0)" for c in MONTH_PAY_COLUMNS)}) / COUNT(*) AS mean_annual_pay
+FROM parsed GROUP BY 1
+"""
+
+TOP_PAYING_OCCUPATIONS_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+c AS (SELECT trim(cbo_ocupacao_2002) AS occupation, COUNT(*) AS paid, AVG(vl_remun_media_nom) AS mean_pay
+      FROM parsed WHERE cbo_ocupacao_2002 IS NOT NULL AND vl_remun_media_nom > 0 GROUP BY 1 HAVING COUNT(*) >= 30)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY mean_pay DESC, occupation) AS INTEGER) AS position, occupation, paid, mean_pay
+FROM c ORDER BY mean_pay DESC, occupation LIMIT 10
+"""
+
+GENDER_PAY_RATIO_BY_STATE_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+g AS (SELECT uf, COUNT(*) FILTER (WHERE sexo_trabalhador = 1) AS men, COUNT(*) FILTER (WHERE sexo_trabalhador = 2) AS women,
+             AVG(vl_remun_media_nom) FILTER (WHERE sexo_trabalhador = 1) AS mean_pay_men,
+             AVG(vl_remun_media_nom) FILTER (WHERE sexo_trabalhador = 2) AS mean_pay_women
+      FROM parsed WHERE uf IS NOT NULL AND vl_remun_media_nom > 0 GROUP BY uf)
+SELECT *, mean_pay_women / mean_pay_men AS ratio FROM g
+"""
+
+PAY_BAND_DISTRIBUTION_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+limits AS (SELECT * FROM (VALUES (0, NULL, NULL), (1, 0.0, 0.5), (2, 0.5, 1.0), (3, 1.0, 1.5), (4, 1.5, 2.0),
+           (5, 2.0, 3.0), (6, 3.0, 4.0), (7, 4.0, 5.0), (8, 5.0, 7.0), (9, 7.0, 10.0), (10, 10.0, 15.0),
+           (11, 15.0, 20.0), (12, 20.0, NULL)) AS t(band, lower, upper)),
+b AS (SELECT CASE WHEN vl_remun_media_sm IS NULL OR vl_remun_media_sm <= 0 THEN 0
+                  ELSE (SELECT MIN(band) FROM limits WHERE band > 0 AND (upper IS NULL OR vl_remun_media_sm <= upper))
+             END AS band FROM parsed)
+SELECT l.band, CAST(l.lower AS DOUBLE) AS lower, CAST(l.upper AS DOUBLE) AS upper, COUNT(b.band) AS records
+FROM limits l LEFT JOIN b ON b.band = l.band GROUP BY ALL
+"""
+
+DECEMBER_MINIMUM_WAGE_CHECK_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT uf, COUNT(*) AS checked,
+       COUNT(*) FILTER (WHERE abs(vl_remun_dezembro_nom / 1045.00 - vl_remun_dezembro_sm) > 0.01) AS inconsistent
+FROM parsed WHERE uf IS NOT NULL AND vl_remun_dezembro_nom IS NOT NULL AND vl_remun_dezembro_sm IS NOT NULL
+GROUP BY uf
+"""

@@ -165,3 +165,23 @@ def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(has, clean_mine == clean_ref).otherwise(F.lit(False)).alias("same_names"),
         F.when(has, differing).cast("int").alias("differing_fields"),
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over the landing tables registered as views.
+LATE_FILE_REPORT_SQL = """
+SELECT f.file_path, f.landed_at,
+       CAST(floor((epoch_us(f.landed_at) - 1619740800000000) / 86400000000) AS INTEGER) AS days_late,
+       (SELECT COUNT(*) FROM employment_raw r WHERE r.source_file = f.file_path) AS lines
+FROM landing_files f
+WHERE f.kind = 'data' AND f.landed_at > TIMESTAMPTZ '2021-04-30 00:00:00+00'
+"""
+
+FILE_LINEAGE_SUMMARY_SQL = """
+WITH l AS (SELECT source_file, line_no, COUNT(*) AS n FROM employment_raw GROUP BY ALL),
+s AS (SELECT source_file, SUM(n) AS lines, SUM(CASE WHEN n > 1 THEN n ELSE 0 END) AS repeated_lines
+      FROM l GROUP BY source_file),
+d AS (SELECT source_file, COUNT(DISTINCT id_vinculo) AS distinct_records FROM employment_raw GROUP BY source_file)
+SELECT f.file_path, f.kind, f.landed_at, COALESCE(s.lines, 0) AS lines,
+       COALESCE(d.distinct_records, 0) AS distinct_records, COALESCE(s.repeated_lines, 0) AS repeated_lines
+FROM landing_files f LEFT JOIN s ON s.source_file = f.file_path LEFT JOIN d ON d.source_file = f.file_path
+"""

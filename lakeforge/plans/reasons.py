@@ -20,7 +20,7 @@ from lakeforge.operators.frequency import (
 )
 from lakeforge.operators.joins import bounded_broadcast
 from lakeforge.operators.records import is_terminated
-from lakeforge.plans.common import count_if, ratio, read_table, records, stack, strip_ws
+from lakeforge.plans.common import PARSED_RECORDS_CTE, count_if, ratio, read_table, records, stack, strip_ws
 
 REASON = "motivo_desligamento"
 
@@ -191,3 +191,118 @@ def establishment_size_profile(spark: SparkSession, tables_dir: str) -> DataFram
         .withColumn("termination_rate", ratio(F.col("terminated"), F.col("records")))
         .select("size", "records", "terminated", "termination_rate", "mean_pay")
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over the landing tables registered as views.
+TERMINATION_REASON_COUNTS_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT motivo_desligamento, COUNT(*) AS rows, COUNT(motivo_desligamento) AS non_null
+FROM parsed GROUP BY motivo_desligamento
+"""
+
+SECOND_MOST_FREQUENT_TERMINATION_REASON_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+counts AS (SELECT motivo_desligamento, COUNT(*) AS total, COUNT(motivo_desligamento) AS nn
+           FROM parsed GROUP BY motivo_desligamento),
+ranked AS (SELECT ROW_NUMBER() OVER (ORDER BY nn DESC, motivo_desligamento ASC NULLS LAST) AS "Row",
+                  motivo_desligamento, total FROM counts)
+SELECT CAST("Row" AS BIGINT) AS "Row", motivo_desligamento, total FROM ranked WHERE "Row" = 2
+"""
+
+REFERENCE_QUESTION_SQL_DUCKDB = f"""
+WITH {PARSED_RECORDS_CTE},
+counts AS (SELECT ROW_NUMBER() OVER (ORDER BY COUNT(motivo_desligamento) DESC,
+                                             motivo_desligamento ASC NULLS LAST) AS "Row",
+                  motivo_desligamento, COUNT(*) AS total
+           FROM parsed GROUP BY motivo_desligamento
+           ORDER BY total DESC, "Row" ASC LIMIT 2)
+SELECT CAST("Row" AS BIGINT) AS "Row", motivo_desligamento, total FROM counts WHERE "Row" = 2
+"""
+
+TERMINATION_REASON_RANKING_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+counts AS (SELECT motivo_desligamento, COUNT(*) AS total, COUNT(motivo_desligamento) AS nn
+           FROM parsed GROUP BY motivo_desligamento)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY nn DESC, motivo_desligamento ASC NULLS LAST) AS BIGINT) AS position,
+       motivo_desligamento, total
+FROM counts
+"""
+
+TOP_TERMINATION_REASONS_SQL = f"""
+SELECT * FROM ({TERMINATION_REASON_RANKING_SQL}) WHERE position <= 5
+"""
+
+TERMINATIONS_BY_MONTH_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT m.month, COUNT(p.mes_desligamento) AS terminations
+FROM range(1, 13) AS m(month) LEFT JOIN parsed p ON p.mes_desligamento = m.month
+GROUP BY m.month
+"""
+
+HIRES_AND_TERMINATIONS_BY_MONTH_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+h AS (SELECT m.month, COUNT(p.mes_admissao) AS hires
+      FROM range(1, 13) AS m(month) LEFT JOIN parsed p ON p.mes_admissao = m.month GROUP BY m.month),
+t AS (SELECT m.month, COUNT(p.mes_desligamento) AS terminations
+      FROM range(1, 13) AS m(month) LEFT JOIN parsed p ON p.mes_desligamento = m.month GROUP BY m.month)
+SELECT h.month, hires, terminations, hires - terminations AS net,
+       SUM(hires - terminations) OVER (ORDER BY h.month) AS cumulative_net
+FROM h JOIN t USING (month)
+"""
+
+TERMINATION_REASON_MONTH_PIVOT_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT motivo_desligamento,
+       {", ".join(f"COUNT(*) FILTER (WHERE mes_desligamento = {m}) AS m{m:02d}" for m in range(1, 13))},
+       COUNT(*) FILTER (WHERE mes_desligamento IS NULL OR mes_desligamento NOT BETWEEN 1 AND 12) AS no_month,
+       COUNT(*) AS total
+FROM parsed WHERE motivo_desligamento IS NOT NULL AND motivo_desligamento <> 0
+GROUP BY motivo_desligamento
+"""
+
+TENURE_BY_TERMINATION_REASON_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT motivo_desligamento, COUNT(*) AS records, COUNT(tenure) AS with_tenure,
+       AVG(tenure) AS mean_tenure, MAX(tenure) AS max_tenure
+FROM parsed GROUP BY motivo_desligamento
+"""
+
+TERMINATION_REASONS_DESCRIBED_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT p.motivo_desligamento, trim(t.description) AS description, t.category,
+       t.reason_code IS NOT NULL AS known, COUNT(*) AS rows
+FROM parsed p LEFT JOIN termination_reasons t ON p.motivo_desligamento = t.reason_code
+WHERE p.motivo_desligamento IS NOT NULL
+GROUP BY ALL
+"""
+
+TOP_TERMINATION_REASONS_BY_STATE_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+c AS (SELECT uf, motivo_desligamento, COUNT(*) AS total FROM parsed
+      WHERE uf IS NOT NULL AND motivo_desligamento IS NOT NULL AND motivo_desligamento <> 0
+      GROUP BY uf, motivo_desligamento)
+SELECT * FROM (
+  SELECT uf, CAST(ROW_NUMBER() OVER (PARTITION BY uf ORDER BY total DESC, motivo_desligamento) AS INTEGER)
+         AS position, motivo_desligamento, total FROM c)
+WHERE position <= 3
+"""
+
+AGE_BAND_TERMINATIONS_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+b AS (SELECT CASE WHEN idade IS NULL THEN 0 WHEN idade <= 17 THEN 1 WHEN idade <= 24 THEN 2
+                  WHEN idade <= 29 THEN 3 WHEN idade <= 39 THEN 4 WHEN idade <= 49 THEN 5
+                  WHEN idade <= 64 THEN 6 ELSE 7 END AS band,
+             motivo_desligamento IS NOT NULL AND motivo_desligamento <> 0 AS term FROM parsed)
+SELECT g.band, COUNT(b.band) AS records, COUNT(*) FILTER (WHERE b.term) AS terminated,
+       CASE WHEN COUNT(b.band) > 0 THEN (COUNT(*) FILTER (WHERE b.term)) / COUNT(b.band) END AS termination_rate
+FROM range(0, 8) AS g(band) LEFT JOIN b ON b.band = g.band GROUP BY g.band
+"""
+
+ESTABLISHMENT_SIZE_PROFILE_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT tamanho_estabelecimento AS size, COUNT(*) AS records,
+       COUNT(*) FILTER (WHERE motivo_desligamento <> 0) AS terminated,
+       (COUNT(*) FILTER (WHERE motivo_desligamento <> 0)) / COUNT(*) AS termination_rate,
+       AVG(vl_remun_media_nom) FILTER (WHERE vl_remun_media_nom > 0) AS mean_pay
+FROM parsed GROUP BY tamanho_estabelecimento
+"""

@@ -134,3 +134,37 @@ def approx_distinct_occupations_by_state(spark: SparkSession, tables_dir: str, r
         .groupBy("uf")
         .agg(F.approx_count_distinct(strip_ws("cbo_ocupacao_2002"), rsd).alias("distinct_occupations_estimate"))
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the landing tables registered as views.
+_CONTENT_SQL = "id_vinculo, " + ", ".join(
+    [
+        "municipio", "motivo_desligamento", "mes_desligamento", "mes_admissao", "vinculo_ativo_31_12",
+        "tipo_vinculo", "cbo_ocupacao_2002", "cnae_2_0_classe", "sexo_trabalhador", "idade", "raca_cor",
+        "escolaridade_apos_2005", "qtd_hora_contr", "tempo_emprego", "tamanho_estabelecimento",
+        "vl_remun_dezembro_nom", "vl_remun_dezembro_sm", "vl_remun_media_nom", "vl_remun_media_sm",
+        "vl_rem_janeiro_sc", "vl_rem_fevereiro_sc", "vl_rem_marco_sc", "vl_rem_abril_sc", "vl_rem_maio_sc",
+        "vl_rem_junho_sc", "vl_rem_julho_sc", "vl_rem_agosto_sc", "vl_rem_setembro_sc", "vl_rem_outubro_sc",
+        "vl_rem_novembro_sc", "ind_trab_intermitente",
+    ]
+)
+
+DUPLICATE_RECORD_REPORT_SQL = f"""
+WITH c AS (SELECT id_vinculo, COUNT(*) AS rows, COUNT(DISTINCT source_file) AS files FROM employment_raw
+           GROUP BY id_vinculo HAVING COUNT(*) >= 2),
+d AS (SELECT id_vinculo, COUNT(*) AS contents FROM (SELECT DISTINCT {_CONTENT_SQL} FROM employment_raw)
+      GROUP BY id_vinculo)
+SELECT c.id_vinculo, rows, contents, files, contents > 1 AS conflicting FROM c JOIN d USING (id_vinculo)
+"""
+
+ORPHAN_CORRECTIONS_SQL = """
+SELECT correction_id, ANY_VALUE(record_id) AS record_id, ANY_VALUE(column_name) AS column_name,
+       ANY_VALUE(submitted_at) AS submitted_at, COUNT(*) AS copies
+FROM employment_corrections
+WHERE record_id NOT IN (SELECT id_vinculo FROM employment_raw)
+GROUP BY correction_id
+"""
+
+APPROX_DISTINCT_RECORDS_EXACT_SQL = """
+SELECT COUNT(*) AS rows, COUNT(DISTINCT id_vinculo) AS distinct_ids FROM employment_raw
+"""
