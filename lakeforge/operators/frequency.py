@@ -42,6 +42,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "posit
         pid,
         (F.sum("__lf_n").over(Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1))).alias("__lf_off"),
     )
+    # One offset row per partition: bounded by the partition count, not by the data, so it is broadcast.
     local = Window.partitionBy(pid).orderBy(*order)
     return (
         sorted_df.join(F.broadcast(offsets), pid)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.config import PAY_COLUMNS
 from lakeforge.functions.values import code_prefix, decimal_comma, int_of_text, lenient_int
+from lakeforge.operators.joins import bounded_broadcast
 
 # Landing columns that say where a line came from; everything else is record content.
 LANDING_COLUMNS = ("source_file", "line_no")
@@ -88,7 +89,7 @@ def latest_declaration(raw: DataFrame, files: DataFrame) -> DataFrame:
     ordering keys, which aggregates partially on the map side instead of sorting whole id groups.
     """
     landed = files.select(F.col("file_path").alias("source_file"), "landed_at")
-    keyed = raw.join(F.broadcast(landed), "source_file", "left")
+    keyed = raw.join(bounded_broadcast(landed), "source_file", "left")
     others = [c for c in raw.columns if c != "id_vinculo"]
     best = F.max(F.struct(F.col("landed_at"), F.col("line_no"), *[F.col(c) for c in others if c != "line_no"]))
     return (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeforge.config import Dialect
+from lakeforge.operators.joins import bounded_broadcast
 
 # The archive decoders run inside Python workers; ship them by value so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -137,8 +138,8 @@ def archive_lines(
         .load(folder)
         .select("path", "content")
     )
-    # One archive per task, so the work spreads across the cluster however the archives are sized.
-    archives = archives.repartition(F.col("path"))
+    # Archives are not splittable: each one is read whole by one task and never shuffled; the scan packs
+    # small archives together up to spark.sql.files.maxPartitionBytes.
     encoding = dialect.charset
     return archives.mapInArrow(
         lambda it: _expand_batches(it, encoding, member_suffixes), ARCHIVE_LINE_SCHEMA
@@ -200,7 +201,7 @@ def recompress_dataset(
         "path", "file_stem", "header",
         F.greatest(F.lit(1), F.ceil(F.col("data_lines") / F.lit(rows_per_part))).cast("int").alias("parts"),
     )
-    chunked = data.join(F.broadcast(parts.select("path", "parts")), "path").withColumn(
+    chunked = data.join(bounded_broadcast(parts.select("path", "parts")), "path").withColumn(
         "part", F.pmod(F.col("seq"), F.col("parts")).cast("int")
     )
     header_rows = parts.select(
