@@ -222,3 +222,32 @@ LEFT JOIN k ON k.uf = s.uf AND k.mes_admissao <= m.month
            AND (k.motivo_desligamento = 0 OR k.mes_desligamento IS NULL OR k.mes_desligamento > m.month)
 GROUP BY s.uf, m.month
 """
+
+
+def intermittent_work_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: records, intermittent relationships, their share and mean monthly pay of those paid."""
+    pay, flag = F.col("vl_remun_media_nom"), F.col("ind_trab_intermitente") == 1
+    return (
+        records(spark, tables_dir)
+        .where(F.col("uf").isNotNull())
+        .groupBy("uf")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            count_if(flag).alias("intermittent"),
+            F.avg(F.when(flag & (pay > 0), pay)).alias("mean_pay_intermittent"),
+            F.avg(F.when(~flag & (pay > 0), pay)).alias("mean_pay_other"),
+        )
+        .withColumn("intermittent_share", F.col("intermittent") / F.col("records"))
+    )
+
+
+INTERMITTENT_WORK_BY_STATE_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT uf, COUNT(*) AS records, COUNT(*) FILTER (WHERE ind_trab_intermitente = 1) AS intermittent,
+       AVG(vl_remun_media_nom) FILTER (WHERE ind_trab_intermitente = 1 AND vl_remun_media_nom > 0)
+       AS mean_pay_intermittent,
+       AVG(vl_remun_media_nom) FILTER (WHERE NOT (ind_trab_intermitente = 1) AND vl_remun_media_nom > 0)
+       AS mean_pay_other,
+       (COUNT(*) FILTER (WHERE ind_trab_intermitente = 1)) / COUNT(*) AS intermittent_share
+FROM parsed WHERE uf IS NOT NULL GROUP BY uf
+"""

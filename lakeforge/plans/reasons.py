@@ -306,3 +306,31 @@ SELECT tamanho_estabelecimento AS size, COUNT(*) AS records,
        AVG(vl_remun_media_nom) FILTER (WHERE vl_remun_media_nom > 0) AS mean_pay
 FROM parsed GROUP BY tamanho_estabelecimento
 """
+
+
+def occupation_turnover_ranking(
+    spark: SparkSession, tables_dir: str, min_records: int = 100, k: int = 10
+) -> DataFrame:
+    """Occupations with the highest termination rate among those with at least ``min_records`` rows."""
+    per_occ = (
+        records(spark, tables_dir)
+        .withColumn("occupation", strip_ws("cbo_ocupacao_2002"))
+        .where(F.col("occupation").isNotNull())
+        .groupBy("occupation")
+        .agg(F.count(F.lit(1)).alias("records"), count_if(is_terminated()).alias("terminated"))
+        .where(F.col("records") >= min_records)
+        .withColumn("rate", F.col("terminated") / F.col("records"))
+    )
+    order = [F.col("rate").desc(), F.col("records").desc(), F.col("occupation").asc()]
+    return top_k(per_occ, order, k, "position").select("position", "occupation", "records", "terminated", "rate")
+
+
+OCCUPATION_TURNOVER_RANKING_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+c AS (SELECT trim(cbo_ocupacao_2002) AS occupation, COUNT(*) AS records,
+             COUNT(*) FILTER (WHERE motivo_desligamento <> 0) AS terminated
+      FROM parsed WHERE cbo_ocupacao_2002 IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 100)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY terminated / records DESC, records DESC, occupation) AS INTEGER) AS position,
+       occupation, records, terminated, terminated / records AS rate
+FROM c ORDER BY terminated / records DESC, records DESC, occupation LIMIT 10
+"""

@@ -168,3 +168,26 @@ GROUP BY correction_id
 APPROX_DISTINCT_RECORDS_EXACT_SQL = """
 SELECT COUNT(*) AS rows, COUNT(DISTINCT id_vinculo) AS distinct_ids FROM employment_raw
 """
+
+
+def correction_channel_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrections per channel and month of submission: distinct corrections, resubmitted copies, and how many
+    lost to a later correction of the same record and field."""
+    corrections = read_table(spark, tables_dir, "employment_corrections")
+    raw = raw_records(spark, tables_dir)
+    winners = resolve_corrections(corrections, content_columns(raw)).select(
+        "correction_id", F.lit(True).alias("won")
+    )
+    per_correction = corrections.groupBy("correction_id", "channel", "submitted_at").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    month = F.date_format(F.col("submitted_at"), "yyyy-MM")
+    return (
+        per_correction.join(winners, "correction_id", "left")
+        .groupBy("channel", month.alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("corrections"),
+            (F.sum("copies") - F.count(F.lit(1))).alias("resubmitted_copies"),
+            F.count(F.when(F.col("won").isNull(), 1)).alias("superseded_or_unmatched"),
+        )
+    )

@@ -128,3 +128,12 @@ def test_quantiles_are_data_values_with_ranks_in_bounds(spark, tables_dir):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             target = math.ceil(q * n)
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n, (row.uf, q)
+
+
+def test_correction_channel_profile_counts_each_correction_once(spark, tables_dir):
+    corr = table(tables_dir, "employment_corrections")
+    got = records.correction_channel_profile(spark, tables_dir).collect()
+    assert sum(r.corrections for r in got) == corr["correction_id"].nunique()
+    assert sum(r.resubmitted_copies for r in got) == len(corr) - corr["correction_id"].nunique()
+    lost = corr["correction_id"].nunique() - len(winners(tables_dir))
+    assert sum(r.superseded_or_unmatched for r in got) == lost

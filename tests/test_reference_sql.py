@@ -42,6 +42,8 @@ CASES = [
     (records.orphan_corrections, records.ORPHAN_CORRECTIONS_SQL),
     (quality.late_file_report, quality.LATE_FILE_REPORT_SQL),
     (quality.file_lineage_summary, quality.FILE_LINEAGE_SUMMARY_SQL),
+    (geography.intermittent_work_by_state, geography.INTERMITTENT_WORK_BY_STATE_SQL),
+    (reasons.occupation_turnover_ranking, reasons.OCCUPATION_TURNOVER_RANKING_SQL),
 ]
 
 DATASETS = ["sf0.01", "odd"]
