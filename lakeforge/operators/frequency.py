@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeforge.workspace import checkpoint_root
+
 
 def value_counts(df: DataFrame, col: str, rows: str = "rows", non_null: str = "non_null") -> DataFrame:
     """One row per distinct value of ``col`` (NULL is a group): all rows, and rows where ``col`` is not NULL."""
@@ -32,22 +34,30 @@ def frequency_order(col: str, non_null: str = "non_null") -> list[Column]:
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number rows 1..n in ``order`` without moving them into one task.
 
-    The frame is range-partitioned and sorted, each partition is numbered locally, and a per-partition offset
-    (a table with one row per partition) is added. The order must be total for the numbering to be stable.
+    The frame is range-partitioned, sorted and checkpointed to the session's shared checkpoint folder, so its
+    partitions and their order are fixed (and survive a lost executor). Each row's number is its index inside
+    its partition plus the number of rows in all earlier partitions, from a table with one row per partition.
+    The order must be total for the numbering to be stable.
     """
-    pid = "__lf_pid"
-    sorted_df = df.orderBy(*order).withColumn(pid, F.spark_partition_id())
-    sizes = sorted_df.groupBy(pid).agg(F.count(F.lit(1)).alias("__lf_n"))
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    fixed = df.orderBy(*order).checkpoint(eager=True)
+    pid, mid = "__lf_pid", "__lf_mid"
+    tagged = fixed.withColumn(pid, F.spark_partition_id()).withColumn(mid, F.monotonically_increasing_id())
+    # One offset row per partition: bounded by the partition count, not by the data, so it is broadcast.
+    sizes = tagged.groupBy(pid).agg(F.count(F.lit(1)).alias("__lf_n"))
     offsets = sizes.select(
         pid,
-        (F.sum("__lf_n").over(Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1))).alias("__lf_off"),
+        F.coalesce(
+            F.sum("__lf_n").over(Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__lf_off"),
     )
-    # One offset row per partition: bounded by the partition count, not by the data, so it is broadcast.
-    local = Window.partitionBy(pid).orderBy(*order)
+    # monotonically_increasing_id is (partition index << 33) + index within the partition.
+    within = F.col(mid) - F.shiftleft(F.col(pid).cast("bigint"), 33)
     return (
-        sorted_df.join(F.broadcast(offsets), pid)
-        .withColumn(name, (F.row_number().over(local) + F.coalesce(F.col("__lf_off"), F.lit(0))).cast("bigint"))
-        .drop(pid, "__lf_off")
+        tagged.join(F.broadcast(offsets), pid)
+        .withColumn(name, (within + 1 + F.col("__lf_off")).cast("bigint"))
+        .drop(pid, mid, "__lf_off")
     )
 
 
