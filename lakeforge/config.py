@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Charset aliases that older Spark versions accepted but Spark 4 rejects, mapped to their canonical names.
 _CHARSET_ALIASES = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1", "iso8859-1": "ISO-8859-1", "utf8": "UTF-8"}
@@ -62,8 +62,9 @@ class IngestSpec:
     """What a bronze load does: where to read and write, which columns to convert and how to partition.
 
     ``landing_dir`` and ``table_dir`` are URIs; the sample file pins the schema for the whole folder.
-    ``collapse`` picks the naming variant ("once" merges one level of doubled underscores, "none" keeps them).
-    ``moved_last`` lists columns that the load converts under a new name and appends after the partition keys.
+    ``collapse`` picks the naming variant ("once" merges one level of doubled underscores, "none" keeps them);
+    with "none", converted columns whose name only the "once" variant gives are converted under that name and
+    appended after the partition keys. ``file_glob`` selects the data files of a folder that also holds others.
     """
 
     landing_dir: str
@@ -79,11 +80,9 @@ class IngestSpec:
     lenient_int_columns: tuple[str, ...] = ("mes_desligamento",)
     pay_columns: tuple[str, ...] = PAY_COLUMNS
     collapse: str = "once"
-    moved_last: tuple[str, ...] = ()
     file_glob: str | None = None
     fmt: str = "parquet"
     overwrite_mode: str = "static"
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property
     def partition_by(self) -> tuple[str, str]:

@@ -73,6 +73,9 @@ def termination_classifier(
     )
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     log.info("termination classifier: test area under ROC = %.4f", auc)
+    spark.createDataFrame([(float(auc),)], "test_area_under_roc double").write.mode("overwrite").json(
+        f"{model_dir}/metrics"
+    )
     return scored.drop("rawPrediction")
 
 
