@@ -6,7 +6,7 @@ can run over the landed rows without writing the bronze table first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.config import PAY_COLUMNS
@@ -72,28 +72,43 @@ def is_terminated(reason_col: str = "motivo_desligamento"):
     return c.isNotNull() & (c != 0)
 
 
-def dedupe_copies(raw: DataFrame) -> DataFrame:
-    """One row per distinct record content (all raw record columns, NULL equal to NULL), with ``copies``.
+def content_digest(raw: DataFrame) -> Column:
+    """SHA-256 of a record's content (all raw record columns, NULL distinct from empty, in column order).
 
-    Grouping on every content column is one shuffle, with map-side partial counts, so the exact copies of a
-    file delivered twice collapse before they cross the network.
+    The fields are encoded as a JSON array (strings escaped, NULL as ``null``), so two rows get the same digest
+    exactly when every field is equal; grouping on 32 bytes instead of every text column keeps shuffles small.
     """
-    cols = content_columns(raw)
-    return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    fields = F.array(*[F.col(c).cast("string") for c in content_columns(raw)])
+    return F.unhex(F.sha2(F.to_json(fields), 256))
 
 
-def latest_declaration(raw: DataFrame, files: DataFrame) -> DataFrame:
+def dedupe_copies(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per distinct record content with ``copies``; ``keep`` names the raw columns to carry along.
+
+    Rows are grouped on the content digest, with map-side partial counts, so exact copies of a file delivered
+    twice collapse before the shuffle and only the kept columns cross the network. Rows sharing a digest have
+    identical content, so any of them supplies the kept values.
+    """
+    keep = keep if keep is not None else content_columns(raw)
+    return raw.groupBy(content_digest(raw).alias("__content")).agg(
+        *[F.first(c).alias(c) for c in keep], F.count(F.lit(1)).alias("copies")
+    ).drop("__content")
+
+
+def latest_declaration(raw: DataFrame, files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Keep one row per ``id_vinculo``: latest ``landed_at`` of its file, then largest ``line_no``.
 
     Rows whose file is not listed rank as landed earliest. The choice is a ``max`` over a struct led by the
-    ordering keys, which aggregates partially on the map side instead of sorting whole id groups.
+    ordering keys, which aggregates partially on the map side instead of sorting whole id groups; ``keep``
+    names the raw columns carried through it (all by default).
     """
     landed = files.select(F.col("file_path").alias("source_file"), "landed_at")
     keyed = raw.join(bounded_broadcast(landed), "source_file", "left")
-    others = [c for c in raw.columns if c != "id_vinculo"]
-    best = F.max(F.struct(F.col("landed_at"), F.col("line_no"), *[F.col(c) for c in others if c != "line_no"]))
+    others = [c for c in (keep if keep is not None else raw.columns) if c not in ("id_vinculo", "line_no")]
+    # Remaining ties are rows of the same file and line, which are exact copies.
+    best = F.max(F.struct(F.col("landed_at"), F.col("line_no"), *[F.col(c) for c in others]))
     return (
         keyed.groupBy("id_vinculo")
         .agg(best.alias("best"))
-        .select("id_vinculo", *[F.col(f"best.{c}").alias(c) for c in others])
+        .select("id_vinculo", F.col("best.line_no").alias("line_no"), *[F.col(f"best.{c}").alias(c) for c in others])
     )

@@ -16,6 +16,11 @@ from lakeforge.operators.tables import register_table, write_partitioned
 from lakeforge.plans.common import raw_records, read_table, strip_ws
 from lakeforge.workspace import run_dir
 
+# Raw text columns behind RECORD_VIEW (uf derives from municipio).
+RECORD_TEXT = (
+    "municipio", "motivo_desligamento", "mes_desligamento", "vl_remun_dezembro_nom", "vl_remun_media_nom",
+)
+
 RECORD_VIEW = (
     "id_vinculo",
     "motivo_desligamento",
@@ -53,7 +58,9 @@ def duplicate_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_landing_copies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per distinct record content with its number of copies, written as a table and read back."""
     out_dir = out_dir or run_dir(spark, "dedupe_landing_copies")
-    deduped = parse_records(dedupe_copies(raw_records(spark, tables_dir)))
+    needed = ["id_vinculo", "municipio", "motivo_desligamento", "mes_desligamento",
+              "vl_remun_dezembro_nom", "vl_remun_media_nom"]
+    deduped = parse_records(dedupe_copies(raw_records(spark, tables_dir), keep=needed))
     cols = ["id_vinculo", "municipio", "uf", "motivo_desligamento", "mes_desligamento",
             "vl_remun_dezembro_nom", "vl_remun_media_nom", "copies"]
     deduped.select(*cols).write.mode("overwrite").parquet(out_dir)
@@ -62,7 +69,9 @@ def dedupe_landing_copies(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def latest_declaration_per_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record id: the declaration in the latest-landed file, then the highest line."""
-    latest = latest_declaration(raw_records(spark, tables_dir), read_table(spark, tables_dir, "landing_files"))
+    latest = latest_declaration(
+        raw_records(spark, tables_dir), read_table(spark, tables_dir, "landing_files"), keep=list(RECORD_TEXT)
+    )
     return parse_records(latest).select(*RECORD_VIEW)
 
 
@@ -103,8 +112,13 @@ def publish_silver_records(
 ) -> DataFrame:
     """The silver table: latest declaration per record with late corrections applied, by year and state."""
     out_dir = out_dir or run_dir(spark, "publish_silver_records")
-    latest = latest_declaration(raw_records(spark, tables_dir), read_table(spark, tables_dir, "landing_files"))
-    current = parse_records(apply_corrections(latest, _winners(spark, tables_dir)))
+    # Only the published fields travel through the choice of declaration; corrections to other fields cannot
+    # change the published row, so only corrections of these fields are merged.
+    latest = latest_declaration(
+        raw_records(spark, tables_dir), read_table(spark, tables_dir, "landing_files"), keep=list(RECORD_TEXT)
+    )
+    winners = resolve_corrections(read_table(spark, tables_dir, "employment_corrections"), RECORD_TEXT)
+    current = parse_records(apply_corrections(latest, winners))
     silver = current.select(*RECORD_VIEW, F.lit(2020).cast("int").alias("ano"))
     write_partitioned(silver, out_dir, ["ano", "uf"])
     register_table(spark, table_name, out_dir, ["ano", "uf"])

@@ -137,3 +137,24 @@ def test_correction_channel_profile_counts_each_correction_once(spark, tables_di
     assert sum(r.resubmitted_copies for r in got) == len(corr) - corr["correction_id"].nunique()
     lost = corr["correction_id"].nunique() - len(winners(tables_dir))
     assert sum(r.superseded_or_unmatched for r in got) == lost
+
+
+def test_publish_silver_records(spark, tables_dir):
+    raw = table(tables_dir, "employment_raw")
+    files = table(tables_dir, "landing_files")[["file_path", "landed_at"]]
+    m = raw.merge(files, left_on="source_file", right_on="file_path", how="left")
+    m["landed"] = m["landed_at"].fillna(pd.Timestamp.min.tz_localize("UTC"))
+    latest = m.sort_values(["landed", "line_no"]).groupby("id_vinculo").tail(1)
+    fixes = {}
+    for (rid, col), (_, value, _) in winners(tables_dir).items():
+        fixes.setdefault(rid, {})[col] = value
+    want = {}
+    for row in latest.itertuples(index=False):
+        rec = row._asdict()
+        rec.update(fixes.get(rec["id_vinculo"], {}))
+        muni = rec["municipio"]
+        want[rec["id_vinculo"]] = (to_int(rec["motivo_desligamento"]), to_int(muni),
+                                   to_int(muni[:2]) if muni is not None else None)
+    got = {r.id_vinculo: (r.motivo_desligamento, r.municipio, r.uf)
+           for r in records.publish_silver_records(spark, tables_dir).collect()}
+    assert got == want
