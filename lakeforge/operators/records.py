@@ -73,13 +73,17 @@ def is_terminated(reason_col: str = "motivo_desligamento"):
 
 
 def content_digest(raw: DataFrame) -> Column:
-    """SHA-256 of a record's content (all raw record columns, NULL distinct from empty, in column order).
+    """A 96-bit digest of a record's content: xxHash64 and Murmur3 over all raw record columns.
 
-    The fields are encoded as a JSON array (strings escaped, NULL as ``null``), so two rows get the same digest
-    exactly when every field is equal; grouping on 32 bytes instead of every text column keeps shuffles small.
+    Both hashes skip NULL fields, so a bit mask of which fields are NULL is hashed too, keeping NULL distinct
+    from any text and from a NULL in another position. Jobs group on the digest together with ``id_vinculo``
+    (itself part of the content), so a false match would need two different declarations of the same record
+    to collide in 96 bits; grouping on 12 bytes instead of every text column keeps shuffles small and costs a
+    fraction of a serialised encoding.
     """
-    fields = F.array(*[F.col(c).cast("string") for c in content_columns(raw)])
-    return F.unhex(F.sha2(F.to_json(fields), 256))
+    cols = content_columns(raw)
+    nulls = sum((F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)), F.lit(0))
+    return F.struct(F.xxhash64(*cols, nulls).alias("h64"), F.hash(*cols, nulls).alias("h32"))
 
 
 def dedupe_copies(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -90,9 +94,10 @@ def dedupe_copies(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     identical content, so any of them supplies the kept values.
     """
     keep = keep if keep is not None else content_columns(raw)
-    return raw.groupBy(content_digest(raw).alias("__content")).agg(
-        *[F.first(c).alias(c) for c in keep], F.count(F.lit(1)).alias("copies")
-    ).drop("__content")
+    carried = [c for c in keep if c != "id_vinculo"]
+    return raw.groupBy(F.col("id_vinculo"), content_digest(raw).alias("__content")).agg(
+        *[F.first(c).alias(c) for c in carried], F.count(F.lit(1)).alias("copies")
+    ).select(*keep, "copies")
 
 
 def latest_declaration(raw: DataFrame, files: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators.corrections import apply_corrections, orphan_corrections as find_orphans, resolve_corrections
 from lakeforge.operators.frequency import preview
-from lakeforge.operators.records import content_columns, dedupe_copies, latest_declaration, parse_records
+from lakeforge.operators.records import (
+    content_columns,
+    content_digest,
+    dedupe_copies,
+    latest_declaration,
+    parse_records,
+)
 from lakeforge.operators.tables import register_table, write_partitioned
 from lakeforge.plans.common import raw_records, read_table, strip_ws
 from lakeforge.workspace import run_dir
@@ -35,12 +41,11 @@ RECORD_VIEW = (
 def duplicate_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record ids on two or more landing lines: lines, distinct contents, distinct files, conflicting flag.
 
-    Exact copies first collapse map-side in a (id, content, file) aggregation; the id-level step then counts
-    distinct contents and files over those few rows per id.
+    Exact copies first collapse map-side in an (id, content digest, file) aggregation, so only a digest per
+    line crosses the network; the id-level step then counts distinct contents and files per id.
     """
     raw = raw_records(spark, tables_dir)
-    content = F.struct(*[F.col(c) for c in content_columns(raw)])
-    per_copy = raw.groupBy(F.col("id_vinculo"), content.alias("content"), F.col("source_file")).agg(
+    per_copy = raw.groupBy(F.col("id_vinculo"), content_digest(raw).alias("content"), F.col("source_file")).agg(
         F.count(F.lit(1)).alias("n")
     )
     return (
