@@ -63,7 +63,7 @@ def termination_classifier(
     train, test = feats.where(~is_test), feats.where(is_test)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, seed=7),
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=15, maxDepth=4, seed=7),
     ])
     model = pipeline.fit(train)
     model.write().overwrite().save(f"{model_dir}/model")
