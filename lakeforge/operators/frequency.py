@@ -101,7 +101,7 @@ def query_view(spark: SparkSession, df: DataFrame, name: str, sql: str) -> DataF
 # The original business question as SQL over the view of cleaned records. Its ranking is made total (ties by
 # reason, NULL last) but it keeps its own limit rule: the two largest groups by row count are kept before the
 # rank-2 filter, so no row comes back when the NULL group is among the two largest.
-REFERENCE_QUESTION_SQL = """
+BUSINESS_QUESTION_SQL = """
 WITH second_most_frequent AS (
     SELECT ROW_NUMBER() OVER (ORDER BY COUNT(motivo_desligamento) DESC,
                                        motivo_desligamento ASC NULLS LAST) AS Row,

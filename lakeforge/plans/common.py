@@ -41,7 +41,7 @@ def stack(*entries: Column) -> Column:
     return F.inline(F.array(*entries))
 
 
-# DuckDB SQL: the landed rows with the bronze conversions, as a CTE named ``parsed`` (reference SQL for tests).
+# DuckDB SQL: the landed rows with the bronze conversions, as a CTE named ``parsed`` (used by the SQL that states results for the tests).
 _INT = "TRY_CAST(CASE WHEN regexp_full_match({c}, '\\s*[+-]?[0-9]+\\s*') THEN trim({c}) END AS INTEGER)"
 _DEC = "TRY_CAST(trim(replace({c}, ',', '.')) AS DOUBLE)"
 _PAY = (

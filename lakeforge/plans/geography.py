@@ -148,7 +148,7 @@ def monthly_headcount_by_state(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-# Reference SQL (DuckDB) for the reports above, over the landing tables registered as views.
+# DuckDB SQL stating what each report above returns, over the landing tables as views (used by the tests).
 TURNOVER_BY_STATE_SQL = f"""
 WITH {PARSED_RECORDS_CTE}
 SELECT uf, COUNT(*) AS records, COUNT(*) FILTER (WHERE motivo_desligamento <> 0) AS terminated,

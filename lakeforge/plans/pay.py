@@ -15,7 +15,7 @@ from lakeforge.functions.values import decimal_comma
 from lakeforge.operators.frequency import top_k
 from lakeforge.plans.common import PARSED_RECORDS_CTE, count_if, ratio, raw_records, records, stack, strip_ws
 
-# Pay column of each month of the reference year: January..November, then December's nominal pay.
+# Pay column of each month of the register's year: January..November, then December's nominal pay.
 MONTH_PAY_COLUMNS = MONTHLY_PAY_COLUMNS + ("vl_remun_dezembro_nom",)
 
 # Upper limits of the pay bands, in minimum wages; band 12 is everything above 20.
@@ -205,7 +205,7 @@ def pay_quantiles_by_state(spark: SparkSession, tables_dir: str, accuracy: int =
     )
 
 
-# Reference SQL (DuckDB) for the reports above, over the landing tables registered as views.
+# DuckDB SQL stating what each report above returns, over the landing tables as views (used by the tests).
 _MONTHS_SQL = ", ".join(
     f"({m}, {c})" for m, c in enumerate(MONTH_PAY_COLUMNS, start=1)
 )

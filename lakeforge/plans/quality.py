@@ -17,7 +17,7 @@ from lakeforge.operators.records import parse_records
 from lakeforge.plans.common import count_if, raw_records, read_table
 from lakeforge.workspace import run_dir
 
-# Delivery deadline for the reference year's files: 2021-04-30 00:00:00 UTC, as seconds since the epoch.
+# Delivery deadline for the register year's files: 2021-04-30 00:00:00 UTC, as seconds since the epoch.
 DELIVERY_DEADLINE_EPOCH = 1619740800
 
 # Landing file that pins the schema: the first (by path) file named like this.
@@ -143,7 +143,7 @@ def header_name_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each data file's header against the sample file's: same text, same clean names, differing positions."""
     data = _data_headers(spark, tables_dir)
-    # The reference header is one line of text; it is read once and used as a literal.
+    # The sample header is one line of text; it is read once and used as a literal.
     sample = (
         data.where(F.col("file_name").rlike(SAMPLE_FILE_PATTERN))
         .agg(F.min_by("header_line", "file_path").alias("h"))
@@ -167,7 +167,7 @@ def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the reports above, over the landing tables registered as views.
+# DuckDB SQL stating what each report above returns, over the landing tables as views (used by the tests).
 LATE_FILE_REPORT_SQL = """
 SELECT f.file_path, f.landed_at,
        CAST(floor((epoch_us(f.landed_at) - 1619740800000000) / 86400000000) AS INTEGER) AS days_late,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.operators.frequency import (
-    REFERENCE_QUESTION_SQL,
+    BUSINESS_QUESTION_SQL,
     frequency_order,
     nth_most_frequent,
     query_view,
@@ -51,7 +51,7 @@ def second_most_frequent_termination_reason(spark: SparkSession, tables_dir: str
 
 def reference_question_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The business question as SQL over the view ``vw_df``, keeping the SQL's own two-row limit."""
-    return query_view(spark, records(spark, tables_dir), "vw_df", REFERENCE_QUESTION_SQL)
+    return query_view(spark, records(spark, tables_dir), "vw_df", BUSINESS_QUESTION_SQL)
 
 
 def nth_most_frequent_occupation(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
@@ -193,7 +193,7 @@ def establishment_size_profile(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-# Reference SQL (DuckDB) for the reports above, over the landing tables registered as views.
+# DuckDB SQL stating what each report above returns, over the landing tables as views (used by the tests).
 TERMINATION_REASON_COUNTS_SQL = f"""
 WITH {PARSED_RECORDS_CTE}
 SELECT motivo_desligamento, COUNT(*) AS rows, COUNT(motivo_desligamento) AS non_null
@@ -209,7 +209,7 @@ ranked AS (SELECT ROW_NUMBER() OVER (ORDER BY nn DESC, motivo_desligamento ASC N
 SELECT CAST("Row" AS BIGINT) AS "Row", motivo_desligamento, total FROM ranked WHERE "Row" = 2
 """
 
-REFERENCE_QUESTION_SQL_DUCKDB = f"""
+BUSINESS_QUESTION_DUCKDB_SQL = f"""
 WITH {PARSED_RECORDS_CTE},
 counts AS (SELECT ROW_NUMBER() OVER (ORDER BY COUNT(motivo_desligamento) DESC,
                                              motivo_desligamento ASC NULLS LAST) AS "Row",

@@ -155,7 +155,7 @@ def approx_distinct_occupations_by_state(spark: SparkSession, tables_dir: str, r
     )
 
 
-# Reference SQL (DuckDB) for the jobs above, over the landing tables registered as views.
+# DuckDB SQL stating what the jobs above return, over the landing tables as views (used by the tests).
 _CONTENT_SQL = "id_vinculo, " + ", ".join(
     [
         "municipio", "motivo_desligamento", "mes_desligamento", "mes_admissao", "vinculo_ativo_31_12",

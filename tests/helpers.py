@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL over the same Parquet tables."""
+"""Comparison helpers: Spark results against DuckDB SQL over the same Parquet tables."""
 
 import math
 import os

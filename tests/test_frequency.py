@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeforge.operators.frequency import (
-    REFERENCE_QUESTION_SQL,
+    BUSINESS_QUESTION_SQL,
     global_row_number,
     nth_most_frequent,
     query_view,
@@ -32,7 +32,7 @@ def test_second_most_frequent(spark, spec, ours, sql):
     df = frame(spark, spec)
     got = [tuple(r) for r in nth_most_frequent(df, "motivo_desligamento", 2).collect()]
     assert got == ([ours] if ours else [])
-    got_sql = [tuple(r) for r in query_view(spark, df, "vw_df", REFERENCE_QUESTION_SQL).collect()]
+    got_sql = [tuple(r) for r in query_view(spark, df, "vw_df", BUSINESS_QUESTION_SQL).collect()]
     assert got_sql == ([sql] if sql else [])
 
 

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every report with a SQL statement of its result returns the same rows as DuckDB over the same tables."""
 
 import os
 
@@ -10,7 +10,7 @@ from lakeforge.plans import geography, pay, quality, reasons, records
 CASES = [
     (reasons.termination_reason_counts, reasons.TERMINATION_REASON_COUNTS_SQL),
     (reasons.second_most_frequent_termination_reason, reasons.SECOND_MOST_FREQUENT_TERMINATION_REASON_SQL),
-    (reasons.reference_question_sql, reasons.REFERENCE_QUESTION_SQL_DUCKDB),
+    (reasons.reference_question_sql, reasons.BUSINESS_QUESTION_DUCKDB_SQL),
     (reasons.termination_reason_ranking, reasons.TERMINATION_REASON_RANKING_SQL),
     (reasons.top_termination_reasons, reasons.TOP_TERMINATION_REASONS_SQL),
     (reasons.terminations_by_month, reasons.TERMINATIONS_BY_MONTH_SQL),
@@ -51,7 +51,7 @@ DATASETS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, dataset, job, sql):
+def test_matches_sql_statement(spark, dataset, job, sql):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
     if not os.path.isdir(tables_dir):
         tables_dir = os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), dataset)
