@@ -27,6 +27,10 @@ def to_int(text):
     return v if -(2**31) <= v < 2**31 else None
 
 
+def _none_first(row):
+    return tuple((x is None, x) for x in row)
+
+
 def winners(tables_dir):
     raw = table(tables_dir, "employment_raw")
     cols = [c for c in raw.columns if c not in ("source_file", "line_no")]
@@ -62,8 +66,7 @@ def test_upsert_applies_winners(spark, tables_dir):
                          to_int(muni[:2]) if muni is not None else None, to_int(rec["idade"])))
     got = [(r.id_vinculo, r.motivo_desligamento, r.municipio, r.uf, r.idade)
            for r in records.upsert_late_corrections(spark, tables_dir).collect()]
-    key = lambda t: tuple((x is None, x) for x in t)
-    assert sorted(got, key=key) == sorted(expected, key=key)
+    assert sorted(got, key=_none_first) == sorted(expected, key=_none_first)
 
 
 def test_latest_declaration(spark, tables_dir):
