@@ -161,7 +161,7 @@ def read_archives(
         "archive_name",
         "member_name",
         "line_no",
-        F.from_csv("line", schema.simpleString(), {"sep": dialect.sep}).alias("r"),
+        F.from_csv("line", schema.toDDL(), {"sep": dialect.sep}).alias("r"),
     )
     return parsed.select("archive_name", "member_name", "line_no", "r.*")
 
