@@ -23,14 +23,26 @@ def distinct_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.dropDuplicates(["correction_id"])
 
 
+def clean_column_names(corrections: DataFrame, record_columns: Sequence[str]) -> DataFrame:
+    """Distinct raw ``column_name`` spellings with the record column each names (unknown names left out).
+
+    Only the few distinct spellings go through the Python cleaning function; the result joins back to the
+    corrections, so Python never touches the correction rows themselves.
+    """
+    names = corrections.select("column_name").distinct()
+    cleaned = names.withColumn("column", clean_name_col("column_name"))
+    return cleaned.where(F.col("column").isin(list(record_columns)))
+
+
 def resolve_corrections(corrections: DataFrame, record_columns: Sequence[str]) -> DataFrame:
     """The winning correction per (record_id, column) and how many other corrections it superseded.
 
     The winner is a ``max`` over a struct led by (submitted_at, correction_id): a hash aggregation with
     partial results per task, not a sort of every (record, field) group.
     """
-    named = distinct_corrections(corrections).withColumn("column", clean_name_col("column_name"))
-    usable = named.where(F.col("column").isin(list(record_columns)))
+    usable = distinct_corrections(corrections).join(
+        bounded_broadcast(clean_column_names(corrections, record_columns)), "column_name"
+    )
     best = F.max(F.struct("submitted_at", "correction_id", "new_value"))
     return (
         usable.groupBy("record_id", "column")
