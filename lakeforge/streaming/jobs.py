@@ -7,7 +7,7 @@ point and restarted with the same checkpoint without losing or repeating input:
   through the file sink, whose commit log makes every file count exactly once;
 * ``running_reason_counts`` keeps termination reason counts in the state store and republishes the whole
   (small) count table after every micro-batch, which is idempotent when a batch is replayed;
-* ``merge_corrections_stream`` keeps the winning correction per (record, field) in the state store, with no
+* ``merge_corrections_stream`` keeps the winning correction per (record, column spelling) in the state store, with no
   watermark, so a correction is never dropped for arriving late, and upserts winners into a target table.
 
 All of them use ``availableNow`` triggers by default: process what is there, in micro-batches, then stop.
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeforge.config import IngestSpec
-from lakeforge.functions.names import clean_name_col
+from lakeforge.functions.names import clean_name
 from lakeforge.operators.corrections import WINNER_COLUMNS
 from lakeforge.operators.records import parse_records
 from lakeforge.plans.ingest import clean_and_convert
@@ -78,29 +78,34 @@ def running_reason_counts(
     )
 
 
-def corrections_winners(corrections: DataFrame, record_columns) -> DataFrame:
-    """Winning correction per (record_id, column): latest submitted_at, then largest correction_id."""
-    named = corrections.withColumn("column", clean_name_col("column_name")).where(
-        F.col("column").isin(list(record_columns))
-    )
-    best = F.max(F.struct("submitted_at", "correction_id", "new_value")).alias("w")
-    return named.groupBy("record_id", "column").agg(best).select(
-        "record_id", "column", "w.correction_id", "w.new_value", "w.submitted_at"
-    )
-
-
 def merge_corrections_stream(
     corrections_stream: DataFrame, record_columns, checkpoint: str, target: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Stream corrections in any order into ``target``: state keeps the winner, each batch upserts the changes.
 
-    The target is merge-on-read: each micro-batch writes the winners it changed under ``batch=<id>`` (rewritten
-    whole if the batch is replayed), and ``read_merged_corrections`` keeps the best row per key.
+    The state holds the winner per (record_id, raw column spelling): ``max`` over (submitted_at,
+    correction_id) is associative, so winners of different spellings of one field combine into the same
+    final winner on read. Each micro-batch cleans only its few distinct spellings and writes the changed
+    winners under ``batch=<id>``, rewritten whole if the batch is replayed;
+    ``read_merged_corrections`` keeps the best row per (record_id, column).
     """
-    winners = corrections_winners(corrections_stream, record_columns)
+    best = F.max(F.struct("submitted_at", "correction_id", "new_value")).alias("w")
+    winners = corrections_stream.groupBy("record_id", "column_name").agg(best)
+
+    columns = set(record_columns)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        # The distinct spellings of column names in a batch are a handful of header names; they are cleaned
+        # here and joined back as a broadcast table.
+        spellings = [r[0] for r in batch.select("column_name").distinct().collect()]
+        pairs = [(raw, clean_name(raw)) for raw in spellings if raw is not None]
+        names = batch.sparkSession.createDataFrame(
+            [p for p in pairs if p[1] in columns], "column_name string, column string"
+        )
+        rows = batch.join(F.broadcast(names), "column_name").select(
+            "record_id", "column", "w.correction_id", "w.new_value", "w.submitted_at"
+        )
+        rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
     return (
         winners.writeStream.outputMode("update")
