@@ -7,8 +7,9 @@ point and restarted with the same checkpoint without losing or repeating input:
   through the file sink, whose commit log makes every file count exactly once;
 * ``running_reason_counts`` keeps termination reason counts in the state store and republishes the whole
   (small) count table after every micro-batch, which is idempotent when a batch is replayed;
-* ``merge_corrections_stream`` keeps the winning correction per (record, column spelling) in the state store, with no
-  watermark, so a correction is never dropped for arriving late, and upserts winners into a target table.
+* ``merge_corrections_stream`` keeps the winning correction per (record, column spelling) in the state
+  store, with no watermark, so a correction is never dropped for arriving late, and upserts winners into a
+  target table.
 
 All of them use ``availableNow`` triggers by default: process what is there, in micro-batches, then stop.
 Pass ``trigger={"processingTime": "1 minute"}`` to keep running instead.
