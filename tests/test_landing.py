@@ -118,3 +118,16 @@ def test_recompress_keeps_header_and_lines(spark, scratch):
         lines += text[1:]
     assert sorted(lines) == sorted(ROWS + [ROWS[2]])
     assert sorted(r.line for r in read_lines(spark, src).collect()) == sorted([HEADER, UPPER] + ROWS + [ROWS[2]])
+
+
+def test_pinned_schema_reads_malformed_lines_permissively(spark, scratch):
+    # Made-up lines: a reordered header, a bad number, a short line and a long line.
+    folder = os.path.join(scratch, "bad")
+    os.makedirs(folder)
+    write(os.path.join(folder, "a.txt"), "id;v;Região\n3;3,5;Acre\nxx;a;b\n5\n6;a;b;c\n")
+    schema = "id int, `Região` string, v string"
+    from lakeforge.sources.delimited import read_dataset
+    from pyspark.sql import types as T
+
+    got = [tuple(r) for r in read_dataset(spark, folder, T.StructType.fromDDL(schema)).collect()]
+    assert got == [(3, "3,5", "Acre"), (None, "a", "b"), (5, None, None), (6, "a", "b")]
