@@ -286,3 +286,46 @@ SELECT uf, COUNT(*) AS checked,
 FROM parsed WHERE uf IS NOT NULL AND vl_remun_dezembro_nom IS NOT NULL AND vl_remun_dezembro_sm IS NOT NULL
 GROUP BY uf
 """
+
+
+def pay_growth_by_occupation(spark: SparkSession, tables_dir: str, min_records: int = 30) -> DataFrame:
+    """Per occupation, mean January and November pay over relationships paid in both months, and the growth."""
+    jan, nov = F.col("vl_rem_janeiro_sc"), F.col("vl_rem_novembro_sc")
+    return (
+        records(spark, tables_dir)
+        .withColumn("occupation", strip_ws("cbo_ocupacao_2002"))
+        .where(F.col("occupation").isNotNull() & (jan > 0) & (nov > 0))
+        .groupBy("occupation")
+        .agg(F.count(F.lit(1)).alias("paid_both"), F.avg(jan).alias("mean_january"), F.avg(nov).alias("mean_november"))
+        .where(F.col("paid_both") >= min_records)
+        .withColumn("growth", F.col("mean_november") / F.col("mean_january") - 1)
+    )
+
+
+def schooling_pay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per schooling level and sex (1 male, 2 female): paid records and mean monthly pay."""
+    pay, sex = F.col("vl_remun_media_nom"), F.col("sexo_trabalhador")
+    return (
+        records(spark, tables_dir)
+        .where((pay > 0) & sex.isin(1, 2))
+        .groupBy(F.col("escolaridade_apos_2005").alias("schooling"), sex.alias("sex"))
+        .agg(F.count(F.lit(1)).alias("paid_records"), F.avg(pay).alias("mean_pay"))
+    )
+
+
+PAY_GROWTH_BY_OCCUPATION_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT trim(cbo_ocupacao_2002) AS occupation, COUNT(*) AS paid_both, AVG(vl_rem_janeiro_sc) AS mean_january,
+       AVG(vl_rem_novembro_sc) AS mean_november, AVG(vl_rem_novembro_sc) / AVG(vl_rem_janeiro_sc) - 1 AS growth
+FROM parsed
+WHERE cbo_ocupacao_2002 IS NOT NULL AND vl_rem_janeiro_sc > 0 AND vl_rem_novembro_sc > 0
+GROUP BY 1 HAVING COUNT(*) >= 30
+"""
+
+SCHOOLING_PAY_PROFILE_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT escolaridade_apos_2005 AS schooling, sexo_trabalhador AS sex, COUNT(*) AS paid_records,
+       AVG(vl_remun_media_nom) AS mean_pay
+FROM parsed WHERE vl_remun_media_nom > 0 AND sexo_trabalhador IN (1, 2)
+GROUP BY 1, 2
+"""

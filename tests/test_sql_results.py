@@ -44,6 +44,8 @@ CASES = [
     (quality.file_lineage_summary, quality.FILE_LINEAGE_SUMMARY_SQL),
     (geography.intermittent_work_by_state, geography.INTERMITTENT_WORK_BY_STATE_SQL),
     (reasons.occupation_turnover_ranking, reasons.OCCUPATION_TURNOVER_RANKING_SQL),
+    (pay.pay_growth_by_occupation, pay.PAY_GROWTH_BY_OCCUPATION_SQL),
+    (pay.schooling_pay_profile, pay.SCHOOLING_PAY_PROFILE_SQL),
 ]
 
 DATASETS = ["sf0.01", "odd"]
