@@ -190,9 +190,13 @@ def recompress_dataset(
     stem = F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\.txt(\.[A-Za-z0-9]+)?$", "")
     lines = lines.withColumn("file_stem", stem)
     # The header is the first line read from the block that starts each file.
-    firsts = lines.where(F.col("block") == 0).groupBy("path").agg(F.min("seq").alias("seq"))
+    # One row per file, broadcast behind a size check: picking and dropping header lines is then map-side, and
+    # the only shuffle of the text is the one grouping output parts below.
+    firsts = bounded_broadcast(
+        lines.where(F.col("block") == 0).groupBy("path").agg(F.min("seq").alias("seq"))
+    )
     headers = lines.join(firsts, ["path", "seq"]).select("path", "file_stem", F.col("line").alias("header"))
-    data = lines.join(firsts.withColumn("is_header", F.lit(True)), ["path", "seq"], "left_anti")
+    data = lines.join(firsts, ["path", "seq"], "left_anti")
     counts = data.groupBy("path").agg(F.count(F.lit(1)).alias("data_lines"))
     summary = headers.join(counts, "path", "left").select(
         "path", "file_stem", "header", F.coalesce("data_lines", F.lit(0)).alias("data_lines")
