@@ -161,3 +161,15 @@ def test_publish_silver_records(spark, tables_dir):
     got = {r.id_vinculo: (r.motivo_desligamento, r.municipio, r.uf)
            for r in records.publish_silver_records(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_merge_and_publish_reruns_give_the_same_tables(spark, tables_dir, scratch):
+    merged_dir, silver_dir = os.path.join(scratch, "merged"), os.path.join(scratch, "silver")
+    first = sorted(map(tuple, records.upsert_late_corrections(spark, tables_dir, merged_dir).collect()), key=_none_first)
+    second = sorted(map(tuple, records.upsert_late_corrections(spark, tables_dir, merged_dir).collect()), key=_none_first)
+    assert first == second
+    orphans = spark.read.parquet(os.path.join(merged_dir, "orphan_corrections")).count()
+    assert orphans == records.orphan_corrections(spark, tables_dir).count()
+    one = sorted(map(tuple, records.publish_silver_records(spark, tables_dir, silver_dir).collect()), key=_none_first)
+    two = sorted(map(tuple, records.publish_silver_records(spark, tables_dir, silver_dir).collect()), key=_none_first)
+    assert one == two
