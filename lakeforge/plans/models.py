@@ -104,7 +104,11 @@ def municipality_pay_clusters(spark: SparkSession, tables_dir: str, k: int = 6,
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features", predictionCol="cluster"),
     ])
-    clustered = pipeline.fit(profile).transform(profile)
+    fitted = pipeline.fit(profile)
+    summary = fitted.stages[-1].summary
+    log.info("municipality clusters: %d iterations (settled before the cap: %s), sizes %s",
+             summary.numIter, summary.numIter < 100, summary.clusterSizes)
+    clustered = fitted.transform(profile)
     names = read_table(spark, tables_dir, "municipalities").select(
         F.col("municipality_code").alias("municipio"), nfc_trim_col("name").alias("name"), "state_abbr"
     )
