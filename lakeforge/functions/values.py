@@ -66,3 +66,8 @@ def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
     """Equality filter that coerces the literal to the column's type, so ``Row = '2'`` works on a bigint."""
     dtype = df.schema[col].dataType.simpleString()
     return df.where(F.col(col) == F.lit(value).try_cast(dtype))
+
+
+def utc_date(c) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))

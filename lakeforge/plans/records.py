@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators.corrections import apply_corrections, orphan_corrections as find_orphans, resolve_corrections
+from lakeforge.functions.values import utc_date
 from lakeforge.operators.frequency import preview
 from lakeforge.operators.records import (
     content_columns,
@@ -200,7 +201,7 @@ def correction_channel_profile(spark: SparkSession, tables_dir: str) -> DataFram
     per_correction = corrections.groupBy("correction_id", "channel", "submitted_at").agg(
         F.count(F.lit(1)).alias("copies")
     )
-    month = F.date_format(F.col("submitted_at"), "yyyy-MM")
+    month = F.date_format(utc_date("submitted_at"), "yyyy-MM")
     return (
         per_correction.join(winners, "correction_id", "left")
         .groupBy("channel", month.alias("month"))
