@@ -124,3 +124,13 @@ def read_merged_corrections(spark: SparkSession, target: str) -> DataFrame:
     return rows.groupBy("record_id", "column").agg(best).select(
         "record_id", "column", "w.correction_id", "w.new_value", "w.submitted_at"
     ).select(*WINNER_COLUMNS)
+
+
+def compact_merged_corrections(spark: SparkSession, target: str, snapshot_dir: str) -> DataFrame:
+    """Resolve the per-batch winners of ``target`` into one snapshot table (one row per record and field).
+
+    Readers can then scan the snapshot instead of every batch folder; the stream keeps appending batches to
+    ``target`` and the snapshot is rebuilt on a schedule.
+    """
+    read_merged_corrections(spark, target).write.mode("overwrite").parquet(snapshot_dir)
+    return spark.read.parquet(snapshot_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeforge.config import IngestSpec
 from lakeforge.plans.ingest import pinned_schema
 from lakeforge.streaming.jobs import (
+    compact_merged_corrections,
     ingest_landing_stream,
     merge_corrections_stream,
     read_merged_corrections,
@@ -56,6 +57,8 @@ def test_corrections_stream_keeps_the_latest_whatever_the_order(spark, scratch):
         merge_corrections_stream(stream, ["motivo_desligamento", "municipio"], checkpoint, target).awaitTermination()
     got = {(r.record_id, r.column): (r.correction_id, r.new_value) for r in read_merged_corrections(spark, target).collect()}
     assert got == {(10, "motivo_desligamento"): (3, "21"), (11, "municipio"): (4, "350010")}
+    snapshot = compact_merged_corrections(spark, target, os.path.join(scratch, "snapshot"))
+    assert {(r.record_id, r.column): (r.correction_id, r.new_value) for r in snapshot.collect()} == got
 
 
 def test_landing_stream_loads_each_file_once(spark, scratch):
