@@ -1,0 +1,21 @@
+"""Broadcasts happen only within the checked size bound; beyond it the join shuffles."""
+
+from lakeforge.operators.joins import bounded_broadcast
+
+
+def plan_of(df):
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_side_is_broadcast_and_large_side_is_not(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 50_000).withColumnRenamed("id", "k")
+        small = spark.range(0, 100).withColumnRenamed("id", "k")
+        assert "BroadcastHashJoin" in plan_of(big.join(bounded_broadcast(small, max_rows=1000), "k"))
+        assert "BroadcastHashJoin" not in plan_of(big.join(bounded_broadcast(small, max_rows=10), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
