@@ -131,3 +131,15 @@ def test_pinned_schema_reads_malformed_lines_permissively(spark, scratch):
 
     got = [tuple(r) for r in read_dataset(spark, folder, T.StructType.fromDDL(schema)).collect()]
     assert got == [(3, "3,5", "Acre"), (None, "a", "b"), (5, None, None), (6, "a", "b")]
+
+
+def test_missing_code_column_is_a_clear_error(spark, scratch):
+    import pytest
+
+    folder = os.path.join(scratch, "nocode")
+    os.makedirs(folder)
+    write(os.path.join(folder, "emp_x.txt"), "Id Vínculo;Motivo Desligamento\n1;0\n")
+    spec = IngestSpec(landing_dir=folder, table_dir=os.path.join(scratch, "t"),
+                      sample_path=os.path.join(folder, "emp_x.txt"), pay_columns=())
+    with pytest.raises(ValueError, match="municipio"):
+        ingest.bronze_frame(spark, spec)
