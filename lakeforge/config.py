@@ -10,11 +10,17 @@ _CHARSET_ALIASES = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1", "iso8859-1"
 
 @dataclass(frozen=True)
 class Dialect:
-    """Layout of a delimited text file: separator, charset and whether the first line is a header."""
+    """Layout of a delimited text file: separator, charset and whether the first line is a header.
+
+    Under a pinned schema, columns bind by position and header names are not compared, so a file whose columns
+    are reordered is read silently misaligned. ``check_header=True`` makes the reader compare each file's header
+    with the schema and fail on a mismatch (names compare without regard to case).
+    """
 
     sep: str = ";"
     encoding: str = "ISO-8859-1"
     header: bool = True
+    check_header: bool = False
 
     @property
     def charset(self) -> str:
@@ -30,6 +36,7 @@ class Dialect:
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
             "mode": "PERMISSIVE",
+            "enforceSchema": str(not self.check_header).lower(),
         }
 
 

@@ -143,3 +143,20 @@ def test_missing_code_column_is_a_clear_error(spark, scratch):
                       sample_path=os.path.join(folder, "emp_x.txt"), pay_columns=())
     with pytest.raises(ValueError, match="municipio"):
         ingest.bronze_frame(spark, spec)
+
+
+def test_opt_in_header_check_rejects_reordered_columns(spark, scratch):
+    import pytest
+
+    from lakeforge.config import Dialect
+    from lakeforge.sources.delimited import read_dataset
+    from pyspark.sql import types as T
+
+    folder = os.path.join(scratch, "reordered")
+    os.makedirs(folder)
+    # Made-up file whose header lists the columns in another order than the pinned schema.
+    write(os.path.join(folder, "a.txt"), "id;v;Região\n3;3,5;Acre\n")
+    schema = T.StructType.fromDDL("id int, `Região` string, v string")
+    assert read_dataset(spark, folder, schema).count() == 1
+    with pytest.raises(Exception, match="(?i)header|schema"):
+        read_dataset(spark, folder, schema, Dialect(check_header=True)).collect()
