@@ -329,3 +329,10 @@ SELECT escolaridade_apos_2005 AS schooling, sexo_trabalhador AS sex, COUNT(*) AS
 FROM parsed WHERE vl_remun_media_nom > 0 AND sexo_trabalhador IN (1, 2)
 GROUP BY 1, 2
 """
+
+PAY_PARSE_FAILURE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, COUNT({c}) AS present, COUNT(TRY_CAST(trim(replace({c}, ',', '.')) AS DOUBLE)) "
+    f"AS parsed, COUNT({c}) - COUNT(TRY_CAST(trim(replace({c}, ',', '.')) AS DOUBLE)) AS failed, "
+    f"COUNT(*) FILTER (WHERE TRY_CAST(trim(replace({c}, ',', '.')) AS DOUBLE) = 0) AS zero FROM employment_raw"
+    for c in PAY_COLUMNS
+)

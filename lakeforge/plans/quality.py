@@ -185,3 +185,41 @@ SELECT f.file_path, f.kind, f.landed_at, COALESCE(s.lines, 0) AS lines,
        COALESCE(d.distinct_records, 0) AS distinct_records, COALESCE(s.repeated_lines, 0) AS repeated_lines
 FROM landing_files f LEFT JOIN s ON s.source_file = f.file_path LEFT JOIN d ON d.source_file = f.file_path
 """
+
+# Columns of the landed rows, in table order (for the SQL below).
+_RAW_COLUMNS = (
+    ("id_vinculo", False), ("municipio", True), ("motivo_desligamento", True), ("mes_desligamento", True),
+    ("mes_admissao", True), ("vinculo_ativo_31_12", True), ("tipo_vinculo", True), ("cbo_ocupacao_2002", True),
+    ("cnae_2_0_classe", True), ("sexo_trabalhador", True), ("idade", True), ("raca_cor", True),
+    ("escolaridade_apos_2005", True), ("qtd_hora_contr", True), ("tempo_emprego", True),
+    ("tamanho_estabelecimento", True), ("vl_remun_dezembro_nom", True), ("vl_remun_dezembro_sm", True),
+    ("vl_remun_media_nom", True), ("vl_remun_media_sm", True), ("vl_rem_janeiro_sc", True),
+    ("vl_rem_fevereiro_sc", True), ("vl_rem_marco_sc", True), ("vl_rem_abril_sc", True), ("vl_rem_maio_sc", True),
+    ("vl_rem_junho_sc", True), ("vl_rem_julho_sc", True), ("vl_rem_agosto_sc", True), ("vl_rem_setembro_sc", True),
+    ("vl_rem_outubro_sc", True), ("vl_rem_novembro_sc", True), ("ind_trab_intermitente", True),
+    ("source_file", True), ("line_no", False),
+)
+
+COLUMN_NULL_PROFILE_SQL = "WITH t AS (SELECT COUNT(*) AS n FROM employment_raw)\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i} AS position, COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    + (f"COUNT(*) FILTER (WHERE regexp_full_match({c}, '\\s*')) AS blanks, " if text else "0 AS blanks, ")
+    + f"CASE WHEN (SELECT n FROM t) > 0 THEN (COUNT(*) FILTER (WHERE {c} IS NULL)"
+    + (f" + COUNT(*) FILTER (WHERE regexp_full_match({c}, '\\s*'))" if text else "")
+    + ") / (SELECT n FROM t) ELSE 0.0 END AS null_rate FROM employment_raw"
+    for i, (c, text) in enumerate(_RAW_COLUMNS, start=1)
+)
+
+_CHECKED_SQL = {
+    "municipio": "TRY_CAST(CASE WHEN regexp_full_match(municipio, '\\s*[+-]?[0-9]+\\s*') THEN trim(municipio) END AS INTEGER)",
+    "motivo_desligamento": "TRY_CAST(CASE WHEN regexp_full_match(motivo_desligamento, '\\s*[+-]?[0-9]+\\s*') "
+    "THEN trim(motivo_desligamento) END AS INTEGER)",
+    "mes_desligamento": "CASE WHEN mes_desligamento = '{ñ cls}' THEN 0 ELSE TRY_CAST(regexp_extract(mes_desligamento, "
+    "'^\\s*([0-9]+)(\\.[0-9]+)?\\s*$', 1) AS INTEGER) END",
+    **{c: f"TRY_CAST(trim(replace({c}, ',', '.')) AS DOUBLE)" for c, _ in _RAW_COLUMNS if c.startswith("vl_")},
+}
+
+QUARANTINE_UNPARSEABLE_FIELDS_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT source_file, line_no, '{c}' AS column_name, {c} AS raw_value FROM employment_raw "
+    f"WHERE {c} IS NOT NULL AND ({expr}) IS NULL"
+    for c, expr in _CHECKED_SQL.items()
+) + "\n)"

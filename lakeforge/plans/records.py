@@ -211,3 +211,28 @@ def correction_channel_profile(spark: SparkSession, tables_dir: str) -> DataFram
             F.count(F.when(F.col("won").isNull(), 1)).alias("superseded_or_unmatched"),
         )
     )
+
+_PARSED_VIEW_SQL = (
+    "id_vinculo, "
+    "TRY_CAST(CASE WHEN regexp_full_match(municipio, '\\s*[+-]?[0-9]+\\s*') THEN trim(municipio) END AS INTEGER) "
+    "AS municipio, TRY_CAST(substr(municipio, 1, 2) AS INTEGER) AS uf, "
+    "TRY_CAST(CASE WHEN regexp_full_match(motivo_desligamento, '\\s*[+-]?[0-9]+\\s*') THEN trim(motivo_desligamento) "
+    "END AS INTEGER) AS motivo_desligamento, "
+    "TRY_CAST(regexp_extract(mes_desligamento, '^\\s*([0-9]+)(\\.[0-9]+)?\\s*$', 1) AS INTEGER) AS mes_desligamento, "
+    "TRY_CAST(trim(replace(vl_remun_dezembro_nom, ',', '.')) AS DOUBLE) AS vl_remun_dezembro_nom, "
+    "TRY_CAST(trim(replace(vl_remun_media_nom, ',', '.')) AS DOUBLE) AS vl_remun_media_nom"
+)
+
+DEDUPE_LANDING_COPIES_SQL = f"""
+SELECT {_PARSED_VIEW_SQL}, copies
+FROM (SELECT {_CONTENT_SQL}, COUNT(*) AS copies FROM employment_raw GROUP BY ALL)
+"""
+
+LATEST_DECLARATION_PER_RECORD_SQL = f"""
+WITH ranked AS (
+  SELECT r.*, ROW_NUMBER() OVER (PARTITION BY r.id_vinculo
+                                 ORDER BY f.landed_at DESC NULLS LAST, r.line_no DESC) AS k
+  FROM employment_raw r LEFT JOIN landing_files f ON r.source_file = f.file_path)
+SELECT id_vinculo, motivo_desligamento, mes_desligamento, municipio, uf, vl_remun_dezembro_nom, vl_remun_media_nom
+FROM (SELECT {_PARSED_VIEW_SQL} FROM ranked WHERE k = 1)
+"""

@@ -46,6 +46,11 @@ CASES = [
     (reasons.occupation_turnover_ranking, reasons.OCCUPATION_TURNOVER_RANKING_SQL),
     (pay.pay_growth_by_occupation, pay.PAY_GROWTH_BY_OCCUPATION_SQL),
     (pay.schooling_pay_profile, pay.SCHOOLING_PAY_PROFILE_SQL),
+    (pay.pay_parse_failure_report, pay.PAY_PARSE_FAILURE_REPORT_SQL),
+    (quality.column_null_profile, quality.COLUMN_NULL_PROFILE_SQL),
+    (quality.quarantine_unparseable_fields, quality.QUARANTINE_UNPARSEABLE_FIELDS_SQL),
+    (records.dedupe_landing_copies, records.DEDUPE_LANDING_COPIES_SQL),
+    (records.latest_declaration_per_record, records.LATEST_DECLARATION_PER_RECORD_SQL),
 ]
 
 DATASETS = ["sf0.01", "odd"]
