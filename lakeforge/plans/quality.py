@@ -223,3 +223,22 @@ QUARANTINE_UNPARSEABLE_FIELDS_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\
     f"WHERE {c} IS NOT NULL AND ({expr}) IS NULL"
     for c, expr in _CHECKED_SQL.items()
 ) + "\n)"
+
+FILE_QUALITY_SCORECARD_SQL = """
+WITH p AS (
+  SELECT source_file, line_no,
+         """ + " + ".join(
+    f"CASE WHEN {c} IS NOT NULL AND ({expr}) IS NULL THEN 1 ELSE 0 END" for c, expr in _CHECKED_SQL.items()
+) + """ AS failed,
+         """ + _CHECKED_SQL["municipio"] + """ AS m,
+         """ + _CHECKED_SQL["motivo_desligamento"] + """ AS r
+  FROM employment_raw)
+SELECT source_file, COUNT(*) AS lines, COUNT(*) - COUNT(DISTINCT line_no) AS repeated_lines,
+       SUM(failed) AS failed_fields,
+       COUNT(*) FILTER (WHERE m IS NOT NULL AND m NOT IN (SELECT municipality_code FROM municipalities))
+       AS unknown_municipality,
+       COUNT(*) FILTER (WHERE r IS NOT NULL AND r NOT IN (SELECT reason_code FROM termination_reasons))
+       AS unknown_reason,
+       COUNT(*) FILTER (WHERE r IS NULL) AS missing_reason
+FROM p GROUP BY source_file
+"""

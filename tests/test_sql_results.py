@@ -51,6 +51,7 @@ CASES = [
     (quality.quarantine_unparseable_fields, quality.QUARANTINE_UNPARSEABLE_FIELDS_SQL),
     (records.dedupe_landing_copies, records.DEDUPE_LANDING_COPIES_SQL),
     (records.latest_declaration_per_record, records.LATEST_DECLARATION_PER_RECORD_SQL),
+    (quality.file_quality_scorecard, quality.FILE_QUALITY_SCORECARD_SQL),
 ]
 
 DATASETS = ["sf0.01", "odd"]
