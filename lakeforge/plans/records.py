@@ -236,3 +236,20 @@ WITH ranked AS (
 SELECT id_vinculo, motivo_desligamento, mes_desligamento, municipio, uf, vl_remun_dezembro_nom, vl_remun_media_nom
 FROM (SELECT {_PARSED_VIEW_SQL} FROM ranked WHERE k = 1)
 """
+
+# Header-style cleaning of a correction's column name, in DuckDB (accents stripped last).
+_CLEAN_COLUMN_SQL = (
+    "strip_accents(replace(regexp_replace(regexp_replace(trim(lower(replace(replace(column_name, ' ', '_'), "
+    "'.', '_'))), '[^\\p{L}\\p{N}_]', '_', 'g'), '^_+|_+$', '', 'g'), '__', '_'))"
+)
+
+CORRECTIONS_LATEST_PER_FIELD_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (correction_id) * FROM employment_corrections),
+named AS (SELECT record_id, {_CLEAN_COLUMN_SQL} AS "column", correction_id, new_value, submitted_at FROM c),
+usable AS (SELECT * FROM named WHERE "column" IN ({", ".join(f"'{c}'" for c in _CONTENT_SQL.split(", "))})),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY record_id, "column"
+                                        ORDER BY submitted_at DESC, correction_id DESC) AS k,
+                  COUNT(*) OVER (PARTITION BY record_id, "column") - 1 AS superseded
+           FROM usable)
+SELECT record_id, "column", correction_id, new_value, submitted_at, superseded FROM ranked WHERE k = 1
+"""

@@ -52,6 +52,7 @@ CASES = [
     (records.dedupe_landing_copies, records.DEDUPE_LANDING_COPIES_SQL),
     (records.latest_declaration_per_record, records.LATEST_DECLARATION_PER_RECORD_SQL),
     (quality.file_quality_scorecard, quality.FILE_QUALITY_SCORECARD_SQL),
+    (records.corrections_latest_per_field, records.CORRECTIONS_LATEST_PER_FIELD_SQL),
 ]
 
 DATASETS = ["sf0.01", "odd"]
