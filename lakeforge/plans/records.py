@@ -253,3 +253,46 @@ ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY record_id, "column"
            FROM usable)
 SELECT record_id, "column", correction_id, new_value, submitted_at, superseded FROM ranked WHERE k = 1
 """
+
+_MERGED_FIELDS = ("motivo_desligamento", "mes_desligamento", "municipio", "vl_remun_dezembro_nom",
+                  "vl_remun_media_nom", "vinculo_ativo_31_12", "idade")
+
+_FIXES_SQL = (
+    "fixes AS (SELECT record_id, "
+    + ", ".join(
+        f"BOOL_OR(\"column\" = '{c}') AS has_{c}, ANY_VALUE(new_value) FILTER (WHERE \"column\" = '{c}') AS new_{c}"
+        for c in _MERGED_FIELDS
+    )
+    + f" FROM ({CORRECTIONS_LATEST_PER_FIELD_SQL}) GROUP BY record_id)"
+)
+
+
+def _merged_sql(source: str) -> str:
+    fields = ", ".join(
+        f"CASE WHEN f.has_{c} THEN f.new_{c} ELSE s.{c} END AS {c}" for c in _MERGED_FIELDS
+    )
+    return f"merged AS (SELECT s.id_vinculo, {fields} FROM {source} s LEFT JOIN fixes f ON s.id_vinculo = f.record_id)"
+
+
+UPSERT_LATE_CORRECTIONS_SQL = f"""
+WITH {_FIXES_SQL},
+{_merged_sql("employment_raw")}
+SELECT id_vinculo, motivo_desligamento, mes_desligamento, municipio, uf, vl_remun_dezembro_nom, vl_remun_media_nom,
+       TRY_CAST(CASE WHEN regexp_full_match(vinculo_ativo_31_12, '\\s*[+-]?[0-9]+\\s*') THEN trim(vinculo_ativo_31_12)
+                END AS INTEGER) AS vinculo_ativo_31_12,
+       TRY_CAST(CASE WHEN regexp_full_match(idade, '\\s*[+-]?[0-9]+\\s*') THEN trim(idade) END AS INTEGER) AS idade
+FROM (SELECT {_PARSED_VIEW_SQL}, vinculo_ativo_31_12, idade FROM merged)
+"""
+
+PUBLISH_SILVER_RECORDS_SQL = f"""
+WITH {_FIXES_SQL},
+latest AS (
+  SELECT * FROM (
+    SELECT r.*, ROW_NUMBER() OVER (PARTITION BY r.id_vinculo
+                                   ORDER BY f.landed_at DESC NULLS LAST, r.line_no DESC) AS k
+    FROM employment_raw r LEFT JOIN landing_files f ON r.source_file = f.file_path) WHERE k = 1),
+{_merged_sql("latest")}
+SELECT id_vinculo, motivo_desligamento, mes_desligamento, municipio, uf, vl_remun_dezembro_nom, vl_remun_media_nom,
+       2020 AS ano
+FROM (SELECT {_PARSED_VIEW_SQL} FROM merged)
+"""

@@ -53,6 +53,8 @@ CASES = [
     (records.latest_declaration_per_record, records.LATEST_DECLARATION_PER_RECORD_SQL),
     (quality.file_quality_scorecard, quality.FILE_QUALITY_SCORECARD_SQL),
     (records.corrections_latest_per_field, records.CORRECTIONS_LATEST_PER_FIELD_SQL),
+    (records.upsert_late_corrections, records.UPSERT_LATE_CORRECTIONS_SQL),
+    (records.publish_silver_records, records.PUBLISH_SILVER_RECORDS_SQL),
 ]
 
 DATASETS = ["sf0.01", "odd"]
