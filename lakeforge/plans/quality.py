@@ -242,3 +242,35 @@ SELECT source_file, COUNT(*) AS lines, COUNT(*) - COUNT(DISTINCT line_no) AS rep
        COUNT(*) FILTER (WHERE r IS NULL) AS missing_reason
 FROM p GROUP BY source_file
 """
+
+
+def _clean_sql(expr: str, collapse: bool = True) -> str:
+    """Header-name cleaning in DuckDB SQL (accents stripped last); ``collapse`` merges one level of '__'."""
+    spaced = f"trim(lower(replace(replace({expr}, ' ', '_'), '.', '_')))"
+    words = f"regexp_replace(regexp_replace({spaced}, '[^\\p{{L}}\\p{{N}}_]', '_', 'g'), '^_+|_+$', '', 'g')"
+    merged = f"replace({words}, '__', '_')" if collapse else words
+    return f"strip_accents({merged})"
+
+
+HEADER_NAME_MAP_SQL = f"""
+WITH n AS (SELECT DISTINCT unnest(string_split(header_line, ';')) AS raw_name
+           FROM landing_files WHERE kind = 'data' AND header_line IS NOT NULL)
+SELECT raw_name, {_clean_sql("raw_name")} AS clean_name, {_clean_sql("raw_name", False)} AS clean_name_uncollapsed
+FROM n
+"""
+
+HEADER_DRIFT_REPORT_SQL = f"""
+WITH d AS (SELECT * FROM landing_files WHERE kind = 'data'),
+ref AS (SELECT header_line AS h FROM d WHERE regexp_full_match(file_name, 'emp_norte_.*\\.txt\\.gz')
+        ORDER BY file_path LIMIT 1),
+s AS (SELECT file_path, header_line, string_split(header_line, ';') AS a,
+             (SELECT string_split(h, ';') FROM ref) AS b, (SELECT h FROM ref) AS h FROM d)
+SELECT file_path,
+       COALESCE(header_line = h, false) AS same_text,
+       COALESCE(list_transform(a, lambda x: {_clean_sql("x")}) = list_transform(b, lambda x: {_clean_sql("x")}), false)
+       AS same_names,
+       CAST(CASE WHEN header_line IS NOT NULL THEN
+            len(list_filter(range(1, greatest(len(a), len(b)) + 1), lambda i: a[i] IS DISTINCT FROM b[i])) END
+            AS INTEGER) AS differing_fields
+FROM s
+"""

@@ -55,6 +55,8 @@ CASES = [
     (records.corrections_latest_per_field, records.CORRECTIONS_LATEST_PER_FIELD_SQL),
     (records.upsert_late_corrections, records.UPSERT_LATE_CORRECTIONS_SQL),
     (records.publish_silver_records, records.PUBLISH_SILVER_RECORDS_SQL),
+    (quality.header_name_map, quality.HEADER_NAME_MAP_SQL),
+    (quality.header_drift_report, quality.HEADER_DRIFT_REPORT_SQL),
 ]
 
 DATASETS = ["sf0.01", "odd"]
