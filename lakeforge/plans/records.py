@@ -296,3 +296,12 @@ SELECT id_vinculo, motivo_desligamento, mes_desligamento, municipio, uf, vl_remu
        2020 AS ano
 FROM (SELECT {_PARSED_VIEW_SQL} FROM merged)
 """
+
+CORRECTION_CHANNEL_PROFILE_SQL = f"""
+WITH w AS (SELECT correction_id FROM ({CORRECTIONS_LATEST_PER_FIELD_SQL})),
+per AS (SELECT correction_id, channel, submitted_at, COUNT(*) AS copies FROM employment_corrections GROUP BY ALL)
+SELECT channel, strftime(submitted_at AT TIME ZONE 'UTC', '%Y-%m') AS month, COUNT(*) AS corrections,
+       SUM(copies) - COUNT(*) AS resubmitted_copies,
+       COUNT(*) FILTER (WHERE correction_id NOT IN (SELECT correction_id FROM w)) AS superseded_or_unmatched
+FROM per GROUP BY 1, 2
+"""
