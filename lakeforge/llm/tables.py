@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeforge.workspace import run_dir
 
@@ -39,7 +40,7 @@ def running_totals(df: DataFrame, group: str, order: list[str], value: str, tota
     task sums its own rows; the sums of earlier tasks (one row per task and group) are added afterwards. ``group``
     is never null; ``value`` is a bigint without nulls; rows that tie in ``order`` come in any order.
     """
-    schema = df.schema.add("__part", "int").add("__local", "bigint")
+    schema = T.StructType([*df.schema, T.StructField("__part", T.IntegerType()), T.StructField("__local", T.LongType())])
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, last, carried = TaskContext.get().partitionId(), None, 0
