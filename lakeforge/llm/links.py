@@ -7,14 +7,38 @@ group of n copies costs about n comparisons instead of n squared, and no link be
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.tables import saved
+from lakeforge.llm import arrays
+from lakeforge.llm.tables import broadcast_if_small, saved
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Confirm = Callable[[DataFrame], DataFrame]
+Sets = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+
+def confirm_texts(pairs: DataFrame, texts: DataFrame, sets: Sets, percent: int) -> DataFrame:
+    """Those pairs (``a``, ``b``) whose texts' sets are similar; ``texts`` has ``node`` and ``text``, and ``sets``
+    turns an Arrow array of texts into set elements and offsets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in arrays.chunks(batch.column("left")):
+                part = batch.slice(start, stop - start)
+                keep = arrays.similar(sets(part.column("left")), sets(part.column("right")), percent)
+                yield part.select(["a", "b"]).filter(pa.array(keep))
+
+    left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
+    right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
 def connected_components(edges: DataFrame, job: str = "components") -> DataFrame:
@@ -50,7 +74,8 @@ def link_candidates(keyed: DataFrame, confirm: Confirm, job: str) -> DataFrame:
     ``confirm`` takes pairs (``a`` > ``b``, distinct) and returns those that are truly similar.
     """
     buckets = keyed.groupBy("bucket").agg(F.min("node").alias("lead"), F.max("node").alias("top")).where("lead < top")
-    members = saved(keyed.join(buckets.drop("top"), "bucket").distinct(), job)
+    buckets = saved(buckets.drop("top"), job)
+    members = saved(keyed.join(broadcast_if_small(buckets, 16), "bucket").distinct(), job)
     stars = members.where("node > lead").groupBy(F.col("node").alias("a")).agg(F.min("lead").alias("b"))
     first = saved(confirm(stars), job)
     joined = saved(connected_components(first, job), job)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm import arrays
-from lakeforge.llm.links import link_candidates
+from lakeforge.llm.links import confirm_texts, link_candidates
 from lakeforge.llm.tables import broadcast_if_small, saved
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -72,22 +72,6 @@ def estimated_similarity(left: str, right: str) -> Column:
     return (equal / MINIMA - 0.25) / 0.75
 
 
-def confirm_texts(pairs: DataFrame, texts: DataFrame, sets, percent: int) -> DataFrame:
-    """Those pairs (``a``, ``b``) whose texts' sets are similar; ``texts`` has ``node`` and ``text``, and ``sets``
-    turns an Arrow array of texts into set elements and offsets."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in arrays.chunks(batch.column("left")):
-                part = batch.slice(start, stop - start)
-                keep = arrays.similar(sets(part.column("left")), sets(part.column("right")), percent)
-                yield part.select(["a", "b"]).filter(pa.array(keep))
-
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (smallest ``doc_id`` reachable over links) and
     ``kept`` (whether it is that document).
