@@ -172,16 +172,42 @@ def band_keys(minima: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def similar(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
-    """For each pair of sets: whether 100 * (size of the intersection) >= ``percent`` * (size of the union)."""
-    out = np.zeros(len(left[1]) - 1, dtype=bool)
-    for i in range(len(out)):
+def overlaps(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes of the intersection and of the union of each pair of sets."""
+    both, union = np.zeros((2, len(left[1]) - 1), np.int64)
+    for i in range(len(both)):
         a = np.unique(left[0][left[1][i] : left[1][i + 1]])
         b = np.unique(right[0][right[1][i] : right[1][i + 1]])
-        both = len(a) + len(b)
-        union = len(np.unique(np.concatenate([a, b])))
-        out[i] = union > 0 and 100 * (both - union) >= percent * union
-    return out
+        union[i] = len(np.unique(np.concatenate([a, b])))
+        both[i] = len(a) + len(b) - union[i]
+    return both, union
+
+
+def similar_pairs(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """For every set on the left and on the right: whether their Jaccard similarity is at least ``percent`` / 100.
+    Intersections are counted by matrix products over the elements that occur on both sides."""
+    sides = []
+    for values, offsets in (left, right):
+        of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        order = np.lexsort((values, of))
+        of, values = of[order], values[order]
+        new = np.ones(len(of), bool)
+        new[1:] = (of[1:] != of[:-1]) | (values[1:] != values[:-1])
+        sides.append((of[new], values[new], np.bincount(of[new], minlength=len(offsets) - 1)))
+    (of_a, a, size_a), (of_b, b, size_b) = sides
+    shared = np.intersect1d(a, b)
+    both = np.zeros((len(size_a), len(size_b)))
+    for start in range(0, len(shared), 8192):
+        part = shared[start : start + 8192]
+        tables = []
+        for of, values, sizes in sides:
+            at = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            hit = part[at] == values
+            table = np.zeros((len(sizes), len(part)), np.float32)
+            table[of[hit], at[hit]] = 1
+            tables.append(table)
+        both += tables[0] @ tables[1].T
+    return (both > 0) & (100 * both >= percent * (size_a[:, None] + size_b[None, :] - both))
 
 
 def digest64(data: bytes) -> int:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm import arrays
-from lakeforge.llm.links import confirm_texts, link_candidates
+from lakeforge.llm.links import link_candidates, texts_of
 from lakeforge.llm.tables import broadcast_if_small, saved
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -75,15 +75,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     lines = saved(docs.mapInArrow(_sign, "doc_id long, line int, node long, bands array<long>"), "line-signatures")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        pairs = saved(pairs, "line-pairs")
-        nodes = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "line-nodes")
-        texts = docs.mapInArrow(_texts, "node long, text string")
-        texts = texts.join(broadcast_if_small(nodes, 16), "node", "left_semi").dropDuplicates(["node"])
-        return confirm_texts(pairs, texts, _line_sets, percent)
+    def texts(nodes: DataFrame) -> DataFrame:
+        return texts_of(nodes, docs.mapInArrow(_texts, "node long, text string"), "line-nodes")
 
     keyed = lines.select(F.explode("bands").alias("bucket"), "node")
-    joined = link_candidates(keyed, confirm, "line-links")
+    joined = link_candidates(keyed, texts, _line_sets, percent, "line-links")
     placed = lines.select("doc_id", "line", "node").join(broadcast_if_small(joined, 24), "node", "left").select(
         F.struct("doc_id", "line").alias("at"), F.coalesce("component", "node").alias("component"))
     groups = placed.groupBy("component").agg(F.min("at").alias("first"), F.max("at").alias("last"))

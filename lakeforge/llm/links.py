@@ -1,8 +1,9 @@
-"""From colliding buckets to groups of similar items, without ever listing all pairs of a group.
+"""From colliding buckets to groups of similar texts, without ever listing all pairs of a group.
 
-Items that share a bucket are only candidates. Each is first compared with the smallest item of its buckets, which
-joins the bulk of every group; then only items still apart from the others in a bucket are compared with those. So a
-group of n copies costs about n comparisons instead of n squared, and no link between candidates is lost.
+Items that share a bucket are only candidates. Each is first compared with the item that is smallest in most of its
+buckets; that joins the bulk of every group, and says which items are at least of one family. Members of a family
+that are still apart are compared with all of it in blocks, which return only true links. Last come the candidates
+between families. So a group of n copies costs about n comparisons, and no link between candidates is lost.
 """
 
 from __future__ import annotations
@@ -21,24 +22,12 @@ from lakeforge.llm.tables import broadcast_if_small, saved
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Confirm = Callable[[DataFrame], DataFrame]
-Sets = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
-
-def confirm_texts(pairs: DataFrame, texts: DataFrame, sets: Sets, percent: int) -> DataFrame:
-    """Those pairs (``a``, ``b``) whose texts' sets are similar; ``texts`` has ``node`` and ``text``, and ``sets``
-    turns an Arrow array of texts into set elements and offsets."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in arrays.chunks(batch.column("left")):
-                part = batch.slice(start, stop - start)
-                keep = arrays.similar(sets(part.column("left")), sets(part.column("right")), percent)
-                yield part.select(["a", "b"]).filter(pa.array(keep))
+#: Texts per block when the members of a group are compared with each other.
+BLOCK = 256
+#: Pairs this many percent below the wanted similarity still count as the same family.
+FAMILY = 30
 
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+Sets = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def connected_components(edges: DataFrame, job: str = "components") -> DataFrame:
@@ -67,35 +56,102 @@ def connected_components(edges: DataFrame, job: str = "components") -> DataFrame
         edges = after
 
 
-def link_candidates(keyed: DataFrame, confirm: Confirm, job: str) -> DataFrame:
-    """Components (``node``, ``component``) of the items in ``keyed`` (``bucket``, ``node``) whose candidate pairs
-    ``confirm`` accepts; items linked with nothing are left out.
+def _compared(pairs: DataFrame, texts: DataFrame, sets: Sets, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of one family, and whether they are ``close``: similar by at least ``percent``."""
 
-    ``confirm`` takes pairs (``a`` > ``b``, distinct) and returns those that are truly similar.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in arrays.chunks(batch.column("left")):
+                part = batch.slice(start, stop - start)
+                both, union = arrays.overlaps(sets(part.column("left")), sets(part.column("right")))
+                found = part.select(["a", "b"]).add_column(2, "close", pa.array(100 * both >= percent * union))
+                yield found.filter(pa.array((union > 0) & (100 * both >= (percent - FAMILY) * union)))
+
+    left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
+    right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
+        run, "a long, b long, close boolean")
+
+
+def _linked_within(families: DataFrame, texts: Callable[[DataFrame], DataFrame], sets: Sets, percent: int,
+                   job: str) -> DataFrame:
+    """Links (``a``, ``b``) between members of a family that are in different components; ``families`` has ``node``,
+    ``family`` and ``component``. Each task compares one block of members outside the family's largest component with
+    one block of all its members."""
+    sizes = families.groupBy("family", "component").agg(F.count("*").alias("n")).groupBy("family").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"),
+        F.max("n").alias("most")).where("most < n")
+    blocks = [F.ceil(F.col(n) / BLOCK).cast("int") for n in ("n", "apart")]
+    sizes = sizes.withColumn("apart", F.col("n") - F.col("most")).select(
+        "family", "main", blocks[0].alias("columns"), blocks[1].alias("rows"))
+    members = saved(families.join(sizes, "family"), job)
+    full = members.join(texts(members.select("node")), "node")
+
+    def dealt(own: str, other: str) -> list:  # columns under new names' ids, as both sides come from one table
+        return [*(F.col(c).alias(c) for c in ("family", "node", "text")),
+                F.pmod(F.xxhash64("node"), F.col(own)).cast("int").alias(own[:-1]),
+                F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[:-1])]
+
+    keys = ["family", "row", "column"]
+    apart = full.where("component <> main").select(*dealt("rows", "columns"))
+    every = full.select(*dealt("columns", "rows"))
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        a, b = (side.column("node").to_numpy() for side in (left, right))
+        close = arrays.similar_pairs(*(sets(pa.concat_arrays(side.column("text").chunks)) if len(side) else
+                                       (np.zeros(0, np.uint64), np.zeros(1, np.int64)) for side in (left, right)), percent)
+        rows, columns = np.nonzero(close & (a[:, None] != b[None, :]))
+        return pa.table({"a": a[rows].astype(np.int64), "b": b[columns].astype(np.int64)})
+
+    return apart.groupBy(*keys).cogroup(every.groupBy(*keys)).applyInArrow(run, "a long, b long")
+
+
+def link_candidates(keyed: DataFrame, texts: Callable[[DataFrame], DataFrame], sets: Sets, percent: int, job: str,
+                    likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
+    """Components (``node``, ``component``) of items that share a bucket in ``keyed`` (``bucket``, ``node``) and whose
+    sets have a Jaccard similarity of at least ``percent`` / 100; items linked with nothing are left out.
+
+    ``texts`` gives ``node`` and ``text`` for a table of nodes, ``sets`` turns texts into set elements and offsets,
+    and ``likely`` may drop pairs (``a``, ``b``) that cannot be similar before their texts are fetched.
     """
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        pairs = saved(likely(pairs), job)
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+        return saved(_compared(pairs, texts(nodes), sets, percent), job)
+
     buckets = keyed.groupBy("bucket").agg(F.min("node").alias("lead"), F.max("node").alias("top")).where("lead < top")
     buckets = saved(buckets.drop("top"), job)
     members = saved(keyed.join(broadcast_if_small(buckets, 16), "bucket").distinct(), job)
-    stars = members.where("node > lead").groupBy(F.col("node").alias("a")).agg(F.min("lead").alias("b"))
-    first = saved(confirm(stars), job)
-    joined = saved(connected_components(first, job), job)
+    votes = members.where("node > lead").groupBy("node", "lead").agg(F.count("*").alias("n"))
+    stars = votes.groupBy(F.col("node").alias("a")).agg(F.min_by("lead", F.struct(-F.col("n"), "lead")).alias("b"))
+    first = compared(stars)
+
+    families = connected_components(first, job).withColumnRenamed("component", "family")
+    tight = connected_components(first.where("close"), job)
+    placed = families.join(tight, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    within = saved(_linked_within(placed, texts, sets, percent, job), job)
 
-    placed = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = members.select("bucket", "node").join(families, "node", "left").withColumn(
+        "family", F.coalesce("family", "node"))
     mixed = placed.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.min_by("component", "node").alias("main"),
+        F.min("family").alias("low"), F.max("family").alias("high"), F.min_by("family", "node").alias("main"),
     ).where("low < high").drop("low", "high")
-    placed = saved(placed.drop("lead").join(mixed, "bucket"), job)
-    apart = placed.where("component <> main").select(
-        "bucket", "main", F.col("node").alias("x"), F.col("component").alias("of_x"))
-    others = placed.select("bucket", F.col("node").alias("y"), F.col("component").alias("of_y"))
-    rest = (
+    placed = saved(placed.join(mixed, "bucket"), job)
+    apart = placed.where("family <> main").select(
+        "bucket", "main", F.col("node").alias("x"), F.col("family").alias("of_x"))
+    others = placed.select("bucket", F.col("node").alias("y"), F.col("family").alias("of_y"))
+    between = (
         apart.join(others, "bucket")
         .where("of_x <> of_y AND (of_y = main OR y < x)")
         .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
         .distinct()
     )
-    second = saved(confirm(rest), job)
-    if not second.take(1):
-        return joined
-    return connected_components(first.select("a", "b").unionByName(second.select("a", "b")), job)
+    links = [table.select("a", "b") for table in (first.where("close"), within, compared(between).where("close"))]
+    return connected_components(links[0].unionByName(links[1]).unionByName(links[2]), job)
+
+
+def texts_of(nodes: DataFrame, texts: DataFrame, job: str) -> DataFrame:
+    """One row of ``texts`` (``node``, ``text``) for each of ``nodes``."""
+    wanted = saved(nodes.distinct(), job)
+    return texts.join(broadcast_if_small(wanted, 16), "node", "left_semi").dropDuplicates(["node"])

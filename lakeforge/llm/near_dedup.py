@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm import arrays
-from lakeforge.llm.links import confirm_texts, link_candidates
-from lakeforge.llm.tables import broadcast_if_small, saved
+from lakeforge.llm.links import link_candidates, texts_of
+from lakeforge.llm.tables import saved
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -94,20 +94,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         found = arrays.words(texts)
         return arrays.shingles(found.hashes, found.offsets, shingle_words)
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        likely = (
+    def likely(pairs: DataFrame) -> DataFrame:
+        return (
             pairs.join(signatures.alias("l"), F.col("a") == F.col("l.node"))
             .join(signatures.alias("r"), F.col("b") == F.col("r.node"))
             .where(estimated_similarity("l", "r") >= LEAST_ESTIMATE - (80 - percent) / 100)
             .select("a", "b")
         )
-        likely = saved(likely, "near-pairs")
-        nodes = saved(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-nodes")
-        texts = docs.select(F.col("doc_id").alias("node"), "text").join(
-            broadcast_if_small(nodes, 16), "node", "left_semi").dropDuplicates(["node"])
-        return confirm_texts(likely, texts, sets, percent)
 
-    joined = link_candidates(keyed, confirm, "near-links")
+    def texts(nodes: DataFrame) -> DataFrame:
+        return texts_of(nodes, docs.select(F.col("doc_id").alias("node"), "text"), "near-nodes")
+
+    joined = link_candidates(keyed, texts, sets, percent, "near-links", likely)
     component = F.coalesce("component", "node", "doc_id")
     return (
         signed.select("doc_id", "n_shingles", "digest")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.llm import arrays
-from lakeforge.llm.links import confirm_texts, link_candidates
+from lakeforge.llm.links import link_candidates, texts_of
 from lakeforge.llm.tables import broadcast_if_small, saved
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -112,14 +112,11 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     schema = "doc_id long, word int, node long, bands array<long>"
     paragraphs = saved(docs.mapInArrow(_sign, schema), "passage-signatures")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        pairs = saved(pairs, "passage-pairs")
-        nodes = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "passage-nodes")
-        texts = docs.mapInArrow(_texts, "node long, text string")
-        texts = texts.join(broadcast_if_small(nodes, 16), "node", "left_semi").dropDuplicates(["node"])
-        return confirm_texts(pairs, texts, _word_sets, percent)
+    def texts(nodes: DataFrame) -> DataFrame:
+        return texts_of(nodes, docs.mapInArrow(_texts, "node long, text string"), "passage-nodes")
 
-    joined = link_candidates(paragraphs.select(F.explode("bands").alias("bucket"), "node"), confirm, "passage-links")
+    joined = link_candidates(paragraphs.select(F.explode("bands").alias("bucket"), "node"), texts, _word_sets, percent,
+                             "passage-links")
     placed = paragraphs.select("doc_id", "word", "node").join(
         broadcast_if_small(joined, 24), "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = placed.groupBy("component").agg(
