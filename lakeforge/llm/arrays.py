@@ -92,7 +92,15 @@ class Words:
         return mix((self.sums[ends] - self.sums[self.starts]) * inverse[self.starts])
 
 
-def words(texts: pa.Array) -> Words:
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[97:123] = True
+_MARK = np.zeros(256, dtype=bool)
+_MARK[[*range(33, 39), *range(40, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
+
+
+def words(texts: pa.Array, split_marks: bool = False) -> Words:
+    """The words of some texts; with ``split_marks`` they also end between an English letter and a punctuation mark
+    other than the apostrophe."""
     data, ends_of = utf8(texts)
     data = _LOWER[data]
     solid = ~_SPACE[data]
@@ -102,6 +110,11 @@ def words(texts: pa.Array) -> Words:
     last[:-1] &= ~solid[1:]
     first[bounds] = solid[bounds]
     last[bounds - 1] = solid[bounds - 1]
+    if split_marks:
+        letter, mark = _LETTER[data], _MARK[data]
+        cut = (letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])
+        first[1:] |= cut
+        last[:-1] |= cut
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_VALUES[data] * _power_table(_BASE, len(data) + 1)[: len(data)], out=sums[1:])

@@ -12,6 +12,7 @@ import os
 import re
 import sys
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -40,24 +41,27 @@ _PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 def _word_encoder(tokenizer):
     """Token ids (as bytes) of lower-case words without white space.
 
-    The tokenizer never joins across white space, so words are encoded one by one. Words of Latin letters go straight
+    The tokenizer never joins across white space, nor letters with punctuation other than the apostrophe, so words
+    and marks are encoded one by one. Words of Latin letters go straight
     to its vocabulary model, in the byte alphabet it expects; all others take its full path.
     """
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     alphabet = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
+    tokenize = tokenizer.model.tokenize
+
     def encode(texts: list[str]) -> list[bytes]:
         out: list[bytes | None] = [None] * len(texts)
         hard = []
         for i, text in enumerate(texts):
             if _PLAIN_WORD.fullmatch(text):
                 spelled = text if text.isascii() else text.encode().decode("latin-1").translate(alphabet)
-                out[i] = np.array([t.id for t in tokenizer.model.tokenize(spelled)], np.uint32).tobytes()
+                out[i] = array("I", [t.id for t in tokenize(spelled)]).tobytes()
             else:
                 hard.append(i)
         for i, found in zip(hard, tokenizer.encode_batch([texts[i] for i in hard], add_special_tokens=False)):
-            out[i] = np.array(found.ids, np.uint32).tobytes()
+            out[i] = array("I", found.ids).tobytes()
         return out
 
     return encode
@@ -65,7 +69,7 @@ def _word_encoder(tokenizer):
 
 def _token_ids(texts: pa.Array, encode, known: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All token ids of some texts, and the offsets of the texts in them. Distinct words are encoded once."""
-    found = arrays.words(texts)
+    found = arrays.words(texts, split_marks=True)
     hashes, at, back = np.unique(found.hashes, return_index=True, return_inverse=True)
     keys = hashes.tolist()
     new = [i for i, key in enumerate(keys) if key not in known]
