@@ -37,9 +37,12 @@ def lenient_int(c) -> Column:
 def decimal_comma(c) -> Column:
     """Decimal-comma text to double: commas become dots, surrounding spaces are ignored, else NULL.
 
-    ``replace`` is used rather than ``translate``: the same result at about a third of the cost per value.
+    Text with letters is no number, also where a cast would take it (``NaN``, ``Infinity``, ``1d``). ``replace`` is
+    used rather than ``translate``: the same result at about a third of the cost per value.
     """
-    return F.replace(_col(c).cast("string"), F.lit(","), F.lit(".")).try_cast("double")
+    text = _col(c).cast("string")
+    number = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
+    return F.when(F.lower(text) == F.upper(text), number)
 
 
 def code_prefix(c, n: int = 2) -> Column:

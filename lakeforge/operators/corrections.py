@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.functions.names import clean_name_col
-from lakeforge.operators.joins import bounded_broadcast
 
 WINNER_COLUMNS = ("record_id", "column", "correction_id", "new_value", "submitted_at")
 
@@ -37,11 +36,11 @@ def clean_column_names(corrections: DataFrame, record_columns: Sequence[str]) ->
 def resolve_corrections(corrections: DataFrame, record_columns: Sequence[str]) -> DataFrame:
     """The winning correction per (record_id, column) and how many other corrections it superseded.
 
-    The winner is a ``max`` over a struct led by (submitted_at, correction_id): a hash aggregation with
-    partial results per task, not a sort of every (record, field) group.
+    The winner is a ``max`` over a struct led by (submitted_at, correction_id): with partial
+    results per task before the shuffle.
     """
     usable = distinct_corrections(corrections).join(
-        bounded_broadcast(clean_column_names(corrections, record_columns)), "column_name"
+        clean_column_names(corrections, record_columns), "column_name"
     )
     best = F.max(F.struct("submitted_at", "correction_id", "new_value"))
     return (
@@ -68,7 +67,7 @@ def apply_corrections(raw: DataFrame, winners: DataFrame, key: str = "id_vinculo
         F.map_from_entries(F.collect_list(F.struct("column", "new_value"))).alias("__fixes")
     )
     # Small correction sets are broadcast, so the records are never shuffled; large ones fall back to a join.
-    per_record = bounded_broadcast(per_record)
+    per_record = per_record
     joined = raw.join(per_record, raw[key] == per_record["record_id"], "left").drop("record_id")
     fixes = F.col("__fixes")
     replaced = {

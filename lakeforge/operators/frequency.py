@@ -98,21 +98,16 @@ def query_view(spark: SparkSession, df: DataFrame, name: str, sql: str) -> DataF
     return spark.sql(sql)
 
 
-# The original business question as SQL over the view of cleaned records. Its ranking is made total (ties by
-# reason, NULL last) but it keeps its own limit rule: the two largest groups by row count are kept before the
-# rank-2 filter, so no row comes back when the NULL group is among the two largest.
+# The business question over the view of cleaned records, step by step: count each reason (NULL is one), number the
+# reasons, keep the two with the most rows, return the one numbered 2. So there is no row when NULL is one of the two.
 BUSINESS_QUESTION_SQL = """
-WITH second_most_frequent AS (
-    SELECT ROW_NUMBER() OVER (ORDER BY COUNT(motivo_desligamento) DESC,
-                                       motivo_desligamento ASC NULLS LAST) AS Row,
-           motivo_desligamento,
-           COUNT(*) AS total
-    FROM vw_df
-    GROUP BY motivo_desligamento
-    ORDER BY total DESC, Row ASC
-    LIMIT 2
-)
-SELECT CAST(Row AS BIGINT) AS Row, motivo_desligamento, total
-FROM second_most_frequent
-WHERE Row = '2'
+WITH per_reason AS (
+    SELECT motivo_desligamento, count(1) AS total, count(motivo_desligamento) AS known
+    FROM vw_df GROUP BY ALL
+),
+numbered AS (
+    SELECT *, rank() OVER (ORDER BY known DESC, motivo_desligamento NULLS LAST) AS place FROM per_reason
+),
+largest AS (SELECT * FROM numbered ORDER BY total DESC, place LIMIT 2)
+SELECT bigint(place) AS Row, motivo_desligamento, total FROM largest WHERE place = 2
 """

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from lakeforge.config import PAY_COLUMNS
 from lakeforge.functions.values import code_prefix, decimal_comma, int_of_text, lenient_int
-from lakeforge.operators.joins import bounded_broadcast
 
 # Landing columns that say where a line came from; everything else is record content.
 LANDING_COLUMNS = ("source_file", "line_no")
@@ -104,11 +103,11 @@ def latest_declaration(raw: DataFrame, files: DataFrame, keep: list[str] | None
     """Keep one row per ``id_vinculo``: latest ``landed_at`` of its file, then largest ``line_no``.
 
     Rows whose file is not listed rank as landed earliest. The choice is a ``max`` over a struct led by the
-    ordering keys, which aggregates partially on the map side instead of sorting whole id groups; ``keep``
+    ordering keys, which aggregates partially before the shuffle; ``keep``
     names the raw columns carried through it (all by default).
     """
     landed = files.select(F.col("file_path").alias("source_file"), "landed_at")
-    keyed = raw.join(bounded_broadcast(landed), "source_file", "left")
+    keyed = raw.join(F.broadcast(landed), "source_file", "left")
     others = [c for c in (keep if keep is not None else raw.columns) if c not in ("id_vinculo", "line_no")]
     # Remaining ties are rows of the same file and line, which are exact copies.
     best = F.max(F.struct(F.col("landed_at"), F.col("line_no"), *[F.col(c) for c in others]))

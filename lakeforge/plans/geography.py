@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions.names import nfc_trim_col
 from lakeforge.operators.frequency import top_k
-from lakeforge.operators.joins import bounded_broadcast
 from lakeforge.operators.records import is_terminated
 from lakeforge.plans.common import PARSED_RECORDS_CTE, count_if, ratio, raw_records, read_table, records, stack
 
@@ -50,7 +49,7 @@ def records_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     codes = read_table(spark, tables_dir, "municipalities").select(
         F.col("municipality_code").alias("municipio"), "region"
     )
-    joined = per_code.join(bounded_broadcast(codes), "municipio", "left")
+    joined = per_code.join(codes, "municipio", "left")
     return joined.groupBy("region").agg(
         F.sum("records").alias("records"),
         F.sum("terminated").alias("terminated"),
@@ -67,7 +66,7 @@ def active_december_by_municipality(spark: SparkSession, tables_dir: str) -> Dat
         .agg(F.count(F.lit(1)).alias("active"))
     )
     names = _municipality_names(spark, tables_dir).select("municipio", "name", "state_abbr")
-    return active.join(bounded_broadcast(names), "municipio", "left").select("municipio", "name", "state_abbr", "active")
+    return active.join(names, "municipio", "left").select("municipio", "name", "state_abbr", "active")
 
 
 def heavy_hitter_municipalities(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -106,7 +105,7 @@ def municipality_turnover_ranking(
     order = [F.col("rate").desc(), F.col("records").desc(), F.col("municipio").asc()]
     top = top_k(per_code, order, k, "position")
     names = _municipality_names(spark, tables_dir).select("municipio", "name")
-    return top.join(bounded_broadcast(names), "municipio", "left").select(
+    return top.join(names, "municipio", "left").select(
         "position", "municipio", "name", "records", "terminated", "rate"
     )
 
@@ -122,10 +121,10 @@ def unmatched_municipality_codes(spark: SparkSession, tables_dir: str) -> DataFr
     )
     listed = read_table(spark, tables_dir, "municipalities")
     codes = listed.select(F.col("municipality_code").alias("municipio"))
-    unmatched = per_text.join(bounded_broadcast(codes), "municipio", "left_anti")
+    unmatched = per_text.join(codes, "municipio", "left_anti")
     states = listed.select(F.col("state_code").cast("string").alias("state_text")).distinct()
     flagged = unmatched.join(
-        bounded_broadcast(states.withColumn("state_listed", F.lit(True))),
+        states.withColumn("state_listed", F.lit(True)),
         F.substring("raw_code", 1, 2) == F.col("state_text"),
         "left",
     )

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from lakeforge.config import MONTHLY_PAY_COLUMNS
 from lakeforge.functions.names import nfc_trim_col
-from lakeforge.operators.joins import bounded_broadcast
 from lakeforge.operators.records import is_terminated
 from lakeforge.plans.common import count_if, read_table, records, strip_ws
 from lakeforge.workspace import run_dir
@@ -112,7 +111,7 @@ def municipality_pay_clusters(spark: SparkSession, tables_dir: str, k: int = 6,
     names = read_table(spark, tables_dir, "municipalities").select(
         F.col("municipality_code").alias("municipio"), nfc_trim_col("name").alias("name"), "state_abbr"
     )
-    return clustered.join(bounded_broadcast(names), "municipio", "left").select(
+    return clustered.join(names, "municipio", "left").select(
         "municipio", "name", "state_abbr", "cluster", "records", "mean_pay", "termination_rate",
         "female_share", "mean_age",
     )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.names import clean_header_col, clean_name_col
-from lakeforge.operators.joins import bounded_broadcast
 from lakeforge.operators.quality import failed_field_count, field_failures, null_profile
 from lakeforge.operators.records import parse_records
 from lakeforge.plans.common import count_if, raw_records, read_table
@@ -50,8 +49,8 @@ def file_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     reasons = read_table(spark, tables_dir, "termination_reasons").select(
         F.col("reason_code").alias("motivo_desligamento"), F.lit(True).alias("__reason")
     )
-    flagged = parsed.join(bounded_broadcast(towns), "municipio", "left").join(
-        bounded_broadcast(reasons), "motivo_desligamento", "left"
+    flagged = parsed.join(towns, "municipio", "left").join(
+        reasons, "motivo_desligamento", "left"
     )
     town, reason = F.col("municipio"), F.col("motivo_desligamento")
     return flagged.groupBy("source_file").agg(

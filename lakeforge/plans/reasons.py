@@ -18,7 +18,6 @@ from lakeforge.operators.frequency import (
     top_k,
     value_counts,
 )
-from lakeforge.operators.joins import bounded_broadcast
 from lakeforge.operators.records import is_terminated
 from lakeforge.plans.common import PARSED_RECORDS_CTE, count_if, ratio, read_table, records, stack, strip_ws
 
@@ -127,7 +126,7 @@ def termination_reasons_described(spark: SparkSession, tables_dir: str) -> DataF
         F.col("category"),
         F.lit(True).alias("known"),
     )
-    joined = counts.join(bounded_broadcast(reasons), REASON, "left")
+    joined = counts.join(reasons, REASON, "left")
     return joined.select(REASON, "description", "category", F.coalesce("known", F.lit(False)).alias("known"), "rows")
 
 
@@ -211,12 +210,10 @@ SELECT CAST("Row" AS BIGINT) AS "Row", motivo_desligamento, total FROM ranked WH
 
 BUSINESS_QUESTION_DUCKDB_SQL = f"""
 WITH {PARSED_RECORDS_CTE},
-counts AS (SELECT ROW_NUMBER() OVER (ORDER BY COUNT(motivo_desligamento) DESC,
-                                             motivo_desligamento ASC NULLS LAST) AS "Row",
-                  motivo_desligamento, COUNT(*) AS total
-           FROM parsed GROUP BY motivo_desligamento
-           ORDER BY total DESC, "Row" ASC LIMIT 2)
-SELECT CAST("Row" AS BIGINT) AS "Row", motivo_desligamento, total FROM counts WHERE "Row" = 2
+per_reason AS (SELECT motivo_desligamento, count(*) AS total, count(motivo_desligamento) AS known FROM parsed GROUP BY ALL),
+numbered AS (SELECT *, rank() OVER (ORDER BY known DESC, motivo_desligamento NULLS LAST) AS place FROM per_reason),
+largest AS (FROM numbered ORDER BY total DESC, place LIMIT 2)
+SELECT place AS "Row", motivo_desligamento, total FROM largest WHERE place = 2
 """
 
 TERMINATION_REASON_RANKING_SQL = f"""

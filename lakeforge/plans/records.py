@@ -20,7 +20,7 @@ from lakeforge.operators.records import (
     parse_records,
 )
 from lakeforge.operators.tables import register_table, write_partitioned
-from lakeforge.plans.common import raw_records, read_table, strip_ws
+from lakeforge.plans.common import ratio, raw_records, read_table, strip_ws
 from lakeforge.workspace import run_dir
 
 # Raw text columns behind RECORD_VIEW (uf derives from municipio).
@@ -143,7 +143,7 @@ def approx_distinct_records(spark: SparkSession, tables_dir: str, rsd: float = 0
     out = raw_records(spark, tables_dir).agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("id_vinculo", rsd).alias("distinct_ids_estimate")
     )
-    return out.withColumn("duplicate_rate_estimate", 1 - F.col("distinct_ids_estimate") / F.col("rows"))
+    return out.withColumn("duplicate_rate_estimate", 1 - ratio(F.col("distinct_ids_estimate"), F.col("rows")))
 
 
 def approx_distinct_occupations_by_state(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeforge.config import Dialect
-from lakeforge.operators.joins import bounded_broadcast
+from lakeforge.workspace import run_dir
 
 # The archive decoders run inside Python workers; ship them by value so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -177,56 +177,43 @@ def recompress_dataset(
 ) -> DataFrame:
     """Rewrite delimited text files as compressed text, keeping each file's header, rows and field values.
 
-    Lines are copied verbatim. Every input file becomes one or more output parts (``rows_per_part`` lines at
-    most), each starting with that file's own header line, so the output can be read back with the same
-    header-aware reader. Returns one row per input file: file_stem, data_lines, header.
+    Lines are copied verbatim. Every input file becomes one or more output parts (``rows_per_part`` lines at most, on
+    average), each starting with that file's own header line, all in the folder ``dst`` itself and named ``*.txt``
+    plus the codec's suffix, so the load reads ``dst`` like a landing folder. Returns one row per input file:
+    file_stem, data_lines, header.
+
+    The text is read twice: once to find each file's header and size, once to write it.
     """
     lines = read_lines(spark, src, dialect, glob).select(
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("seq"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("seq")).alias("at"),
         "line",
     )
+    summary_dir = run_dir(spark, "recompress")
+    lines.groupBy("path").agg(
+        F.min("at").alias("first"), F.min_by("line", "at").alias("header"), (F.count("*") - 1).alias("data_lines")
+    ).withColumn(
+        "parts", F.greatest(F.lit(1), F.ceil(F.col("data_lines") / rows_per_part)).cast("int")
+    ).withColumn("last_part", F.sum("parts").over(Window.orderBy("path"))).write.parquet(summary_dir)
+    files = spark.read.parquet(summary_dir)  # one row per file
+    parts = files.agg(F.max("last_part")).first()[0]
+    if parts:
+        first_part = (F.col("last_part") - F.col("parts")).cast("int")
+        # The file list is bounded by the number of files; broadcasting it keeps the text from being shuffled by file.
+        placed = lines.join(F.broadcast(files.select("path", "first", "parts", "last_part")), "path")
+        body = placed.where(F.col("at") != F.col("first")).select(
+            (first_part + F.pmod(F.col("at.seq"), F.col("parts")).cast("int")).alias("part"), "at", "line")
+        heads = files.select(
+            F.explode(F.sequence(first_part, F.col("last_part").cast("int") - 1)).alias("part"),
+            F.lit(None).cast(body.schema["at"].dataType).alias("at"), F.col("header").alias("line"))
+        out = heads.unionByName(body).repartitionById(int(parts), "part").sortWithinPartitions(F.asc_nulls_first("at"))
+        write_lines(out.select("line"), dst, dialect, codec)
     stem = F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\.txt(\.[A-Za-z0-9]+)?$", "")
-    lines = lines.withColumn("file_stem", stem)
-    # The header is the first line read from the block that starts each file.
-    # One row per file, broadcast behind a size check: picking and dropping header lines is then map-side, and
-    # the only shuffle of the text is the one grouping output parts below.
-    firsts = bounded_broadcast(
-        lines.where(F.col("block") == 0).groupBy("path").agg(F.min("seq").alias("seq"))
-    )
-    headers = lines.join(firsts, ["path", "seq"]).select("path", "file_stem", F.col("line").alias("header"))
-    data = lines.join(firsts, ["path", "seq"], "left_anti")
-    counts = data.groupBy("path").agg(F.count(F.lit(1)).alias("data_lines"))
-    summary = headers.join(counts, "path", "left").select(
-        "path", "file_stem", "header", F.coalesce("data_lines", F.lit(0)).alias("data_lines")
-    )
-    parts = summary.select(
-        "path", "file_stem", "header",
-        F.greatest(F.lit(1), F.ceil(F.col("data_lines") / F.lit(rows_per_part))).cast("int").alias("parts"),
-    )
-    chunked = data.join(bounded_broadcast(parts.select("path", "parts")), "path").withColumn(
-        "part", F.pmod(F.col("seq"), F.col("parts")).cast("int")
-    )
-    header_rows = parts.select(
-        "path", "file_stem", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        F.col("header").alias("line"), F.lit(0).alias("first"),
-    )
-    body_rows = chunked.select("path", "file_stem", "part", "line", F.lit(1).alias("first"))
-    # Sorting on the output partition columns first lets the file writer keep this order (no re-sort), so
-    # the header row leads every (file, part) output file.
-    out = (
-        header_rows.unionByName(body_rows)
-        .repartition("file_stem", "part")
-        .sortWithinPartitions("file_stem", "part", "first")
-    )
-    write_lines(out.select("file_stem", "part", "line"), dst, dialect, codec, partition_by=("file_stem", "part"))
-    result = summary.select("file_stem", F.col("data_lines").cast("bigint"), "header")
-    return result
+    return files.select(stem.alias("file_stem"), "data_lines", "header")
 
 
 def write_lines(
-    df: DataFrame, path: str, dialect: Dialect = Dialect(), codec: str = "gzip", partition_by: tuple[str, ...] = ()
+    df: DataFrame, path: str, dialect: Dialect = Dialect(), codec: str = "gzip"
 ) -> None:
     """Write the ``line`` column verbatim as text in the dialect's charset (the plain text writer is UTF-8 only).
 
@@ -241,7 +228,7 @@ def write_lines(
         .option("escape", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .partitionBy(*partition_by)
+        .option("extension", "txt")
         .csv(path)
     )
 

@@ -23,8 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeforge.config import IngestSpec
-from lakeforge.functions.names import clean_name
-from lakeforge.operators.corrections import WINNER_COLUMNS
+from lakeforge.operators.corrections import WINNER_COLUMNS, clean_column_names
 from lakeforge.operators.records import parse_records
 from lakeforge.plans.ingest import clean_and_convert
 
@@ -36,14 +35,20 @@ def ingest_landing_stream(
     spec: IngestSpec,
     schema: T.StructType,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append every new landing file to the bronze table, partitioned by (ano, uf), exactly once per file."""
+    """Append every new landing file to the bronze table, partitioned by (ano, uf), exactly once per file.
+
+    A micro-batch takes all files that wait, so the whole cluster works on it, unless ``max_files_per_trigger`` says
+    otherwise.
+    """
     reader = spark.readStream.schema(schema).options(**spec.dialect.reader_options())
     if spec.file_glob:
         reader = reader.option("pathGlobFilter", spec.file_glob)
-    scan = reader.option("maxFilesPerTrigger", max_files_per_trigger).csv(spec.landing_dir)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    scan = reader.csv(spec.landing_dir)
     bronze = clean_and_convert(scan.withColumn("__src", F.col("_metadata.file_path")), spec)
     return (
         bronze.writeStream.format(spec.fmt)
@@ -93,20 +98,13 @@ def merge_corrections_stream(
     best = F.max(F.struct("submitted_at", "correction_id", "new_value")).alias("w")
     winners = corrections_stream.groupBy("record_id", "column_name").agg(best)
 
-    columns = set(record_columns)
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The distinct spellings of column names in a batch are a handful of header names; they are cleaned
-        # here and joined back as a broadcast table.
-        spellings = [r[0] for r in batch.select("column_name").distinct().collect()]
-        pairs = [(raw, clean_name(raw)) for raw in spellings if raw is not None]
-        names = batch.sparkSession.createDataFrame(
-            [p for p in pairs if p[1] in columns], "column_name string, column string"
-        )
-        rows = batch.join(F.broadcast(names), "column_name").select(
+        kept = batch.persist()  # the batch is read for its spellings and for its rows
+        rows = kept.join(clean_column_names(kept, record_columns), "column_name").select(
             "record_id", "column", "w.correction_id", "w.new_value", "w.submitted_at"
         )
         rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        kept.unpersist()
 
     return (
         winners.writeStream.outputMode("update")
