@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeforge.config import IngestSpec
-from lakeforge.operators.corrections import WINNER_COLUMNS, clean_column_names
+from lakeforge.functions.names import clean_name_col
+from lakeforge.operators.corrections import WINNER_COLUMNS
 from lakeforge.operators.records import parse_records
 from lakeforge.plans.ingest import clean_and_convert
 
@@ -91,7 +92,7 @@ def merge_corrections_stream(
 
     The state holds the winner per (record_id, raw column spelling): ``max`` over (submitted_at,
     correction_id) is associative, so winners of different spellings of one field combine into the same
-    final winner on read. Each micro-batch cleans only its few distinct spellings and writes the changed
+    final winner on read. Each micro-batch cleans its column names in Arrow batches and writes the changed
     winners under ``batch=<id>``, rewritten whole if the batch is replayed;
     ``read_merged_corrections`` keeps the best row per (record_id, column).
     """
@@ -99,12 +100,11 @@ def merge_corrections_stream(
     winners = corrections_stream.groupBy("record_id", "column_name").agg(best)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist()  # the batch is read for its spellings and for its rows
-        rows = kept.join(clean_column_names(kept, record_columns), "column_name").select(
+        named = batch.withColumn("column", clean_name_col("column_name"))
+        rows = named.where(F.col("column").isin(list(record_columns))).select(
             "record_id", "column", "w.correction_id", "w.new_value", "w.submitted_at"
         )
         rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-        kept.unpersist()
 
     return (
         winners.writeStream.outputMode("update")
