@@ -223,6 +223,20 @@ def similar_pairs(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray,
     return (both > 0) & (100 * both >= percent * (size_a[:, None] + size_b[None, :] - both))
 
 
+def reachable(close: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes of a table of links (``close``, rows ``left``, columns ``right``) that reach a smaller node, and the
+    smallest each reaches: as connected as the links themselves, but at most one pair per node."""
+    none = np.iinfo(np.int64).max
+    rows, columns = left.copy(), right.copy()
+    while True:
+        down = np.minimum(columns, np.where(close, rows[:, None], none).min(axis=0, initial=none))
+        across = np.minimum(rows, np.where(close, down[None, :], none).min(axis=1, initial=none))
+        if (down == columns).all() and (across == rows).all():
+            nodes, least = np.concatenate([left, right]), np.concatenate([rows, columns])
+            return nodes[least < nodes], least[least < nodes]
+        rows, columns = across, down
+
+
 def digest64(data: bytes) -> int:
     """A signed 64-bit digest of some bytes."""
     return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)

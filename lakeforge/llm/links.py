@@ -2,7 +2,7 @@
 
 Items that share a bucket are only candidates. Each is first compared with the item that is smallest in most of its
 buckets; that joins the bulk of every group, and says which items are at least of one family. Members of a family
-that are still apart are compared with all of it in blocks, which return only true links. Last come the candidates
+that are still apart are compared with all of it in blocks, which return one link per member at most. Last come the candidates
 between families. So a group of n copies costs about n comparisons, and no link between candidates is lost.
 """
 
@@ -77,7 +77,7 @@ def _linked_within(families: DataFrame, texts: Callable[[DataFrame], DataFrame],
                    job: str) -> DataFrame:
     """Links (``a``, ``b``) between members of a family that are in different components; ``families`` has ``node``,
     ``family`` and ``component``. Each task compares one block of members outside the family's largest component with
-    one block of all its members."""
+    one block of all its members, and returns as many links as connect what is similar."""
     sizes = families.groupBy("family", "component").agg(F.count("*").alias("n")).groupBy("family").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"),
         F.max("n").alias("most")).where("most < n")
@@ -100,8 +100,8 @@ def _linked_within(families: DataFrame, texts: Callable[[DataFrame], DataFrame],
         a, b = (side.column("node").to_numpy() for side in (left, right))
         close = arrays.similar_pairs(*(sets(pa.concat_arrays(side.column("text").chunks)) if len(side) else
                                        (np.zeros(0, np.uint64), np.zeros(1, np.int64)) for side in (left, right)), percent)
-        rows, columns = np.nonzero(close & (a[:, None] != b[None, :]))
-        return pa.table({"a": a[rows].astype(np.int64), "b": b[columns].astype(np.int64)})
+        nodes, least = arrays.reachable(close, a.astype(np.int64), b.astype(np.int64))
+        return pa.table({"a": nodes, "b": least})
 
     return apart.groupBy(*keys).cogroup(every.groupBy(*keys)).applyInArrow(run, "a long, b long")
 
