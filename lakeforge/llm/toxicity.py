@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,26 +133,24 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     sizes = {row.toxic: row.n for row in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(FEATURES, np.float32), -30.0)
-    # Features whose share among toxic documents differs most from that among clean ones.
+    # Features that are clearly more common among toxic documents; nothing a clean sentence says excuses a toxic one.
     counts = texts.mapInArrow(_count, "feature long, clean long, toxic long").groupBy("feature").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     p, q = F.col("toxic") / sizes[1], F.col("clean") / sizes[0]
     both = (F.col("toxic") + F.col("clean")) / sum(sizes.values())
     apart = (p - q) / F.sqrt(both * (1 - both) * (1 / sizes[0] + 1 / sizes[1]) + 1e-12)
-    chosen = counts.withColumn("apart", apart).where("abs(apart) > 4").orderBy(
-        F.desc(F.abs("apart")), "feature").limit(CHOSEN).toPandas()
+    chosen = counts.withColumn("apart", apart).where("apart > 4").orderBy(
+        F.desc("apart"), "feature").limit(CHOSEN).select("feature").toPandas()
     if chosen.empty:
         return ToxicityModel(np.zeros(FEATURES, np.float32), float(np.log(sizes[1] / sizes[0])))
     bags = texts.mapInArrow(_bags(chosen["feature"].to_numpy()),
-                            "toxic int, sentences long, sentence array<int>, slot array<int>").toPandas()
-    lengths = bags["slot"].map(len).to_numpy()
-    of_doc = np.repeat(np.arange(len(bags)), lengths)
-    sentence = np.concatenate(bags["sentence"].to_list()).astype(np.int64)
-    keys, of = np.unique(of_doc * (int(bags["sentences"].max()) + 1) + sentence, return_inverse=True)
-    docs_of = keys // (int(bags["sentences"].max()) + 1)
-    start = np.where(chosen["apart"] > 0, 1.0, 0.0)
-    weights, bias = _fit(bags["toxic"].to_numpy(), bags["sentences"].to_numpy(), of,
-                         np.concatenate(bags["slot"].to_list()).astype(np.int64), docs_of, start)
+                            "toxic int, sentences long, sentence array<int>, slot array<int>").toArrow()
+    labels, sentences = (bags.column(c).to_numpy() for c in ("toxic", "sentences"))
+    lengths, sentence, slots = (f(bags.column(c)).to_numpy().astype(np.int64) for f, c in (
+        (pc.list_value_length, "slot"), (pc.list_flatten, "sentence"), (pc.list_flatten, "slot")))
+    most = int(sentences.max()) + 1
+    keys, of = np.unique(np.repeat(np.arange(len(labels)), lengths) * most + sentence, return_inverse=True)
+    weights, bias = _fit(labels, sentences, of, slots, keys // most, np.ones(len(chosen)))
     full = np.zeros(FEATURES, np.float32)
     full[chosen["feature"].to_numpy()] = weights
     return ToxicityModel(full, bias)
