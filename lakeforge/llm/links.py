@@ -1,9 +1,10 @@
 """From colliding buckets to groups of similar texts, without ever listing all pairs of a group.
 
 Items that share a bucket are only candidates. Each is first compared with the item that is smallest in most of its
-buckets; that joins the bulk of every group, and says which items are at least of one family. Members of a family
-that are still apart are compared with all of it in blocks, which return one link per member at most. Last come the candidates
-between families. So a group of n copies costs about n comparisons, and no link between candidates is lost.
+buckets; that joins the bulk of every group, and says which items are at least of one family. What is still apart
+within a family, or of different families within a bucket, is compared next: as pairs in small groups, in blocks that
+return one link per member at most in large ones. So a group of n copies costs about n comparisons, no table grows
+with the square of a group's size, and no link between candidates is lost.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK = 256
 #: Pairs this many percent below the wanted similarity still count as the same family.
 FAMILY = 30
+#: Families and buckets with more members than this are compared in blocks, not as pairs.
+PAIRED = 16
 
 Sets = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -73,26 +76,20 @@ def _compared(pairs: DataFrame, texts: DataFrame, sets: Sets, percent: int) -> D
         run, "a long, b long, close boolean")
 
 
-def _linked_within(families: DataFrame, texts: Callable[[DataFrame], DataFrame], sets: Sets, percent: int,
-                   job: str) -> DataFrame:
-    """Links (``a``, ``b``) between members of a family that are in different components; ``families`` has ``node``,
-    ``family`` and ``component``. Each task compares one block of members outside the family's largest component with
-    one block of all its members, and returns as many links as connect what is similar."""
-    sizes = families.groupBy("family", "component").agg(F.count("*").alias("n")).groupBy("family").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"),
-        F.max("n").alias("most")).where("most < n")
-    blocks = [F.ceil(F.col(n) / BLOCK).cast("int") for n in ("n", "apart")]
-    sizes = sizes.withColumn("apart", F.col("n") - F.col("most")).select(
-        "family", "main", blocks[0].alias("columns"), blocks[1].alias("rows"))
-    members = saved(families.join(sizes, "family"), job)
-    full = members.join(texts(members.select("node")), "node")
+def _linked_within(members: DataFrame, texts: DataFrame, sets: Sets, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between members of a group that are in different components; ``members`` has ``group``,
+    ``node``, ``component``, the group's largest component ``main``, its size ``n`` and how many are ``outside`` main.
+    Each task compares one block of members outside the largest component with one block of all members, and returns
+    as many links as connect what is similar."""
+    blocks = {name: F.ceil(F.col(n) / BLOCK).cast("int") for name, n in (("columns", "n"), ("rows", "outside"))}
+    full = members.withColumns(blocks).join(texts, "node")
 
     def dealt(own: str, other: str) -> list:  # columns under new names' ids, as both sides come from one table
-        return [*(F.col(c).alias(c) for c in ("family", "node", "text")),
+        return [*(F.col(c).alias(c) for c in ("group", "node", "text")),
                 F.pmod(F.xxhash64("node"), F.col(own)).cast("int").alias(own[:-1]),
                 F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[:-1])]
 
-    keys = ["family", "row", "column"]
+    keys = ["group", "row", "column"]
     apart = full.where("component <> main").select(*dealt("rows", "columns"))
     every = full.select(*dealt("columns", "rows"))
 
@@ -112,43 +109,41 @@ def link_candidates(keyed: DataFrame, texts: Callable[[DataFrame], DataFrame], s
     sets have a Jaccard similarity of at least ``percent`` / 100; items linked with nothing are left out.
 
     ``texts`` gives ``node`` and ``text`` for a table of nodes, ``sets`` turns texts into set elements and offsets,
-    and ``likely`` may drop pairs (``a``, ``b``) that cannot be similar before their texts are fetched.
+    and ``likely`` may drop pairs (``a``, ``b``) that cannot be similar before their texts are compared.
     """
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        pairs = saved(likely(pairs), job)
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-        return saved(_compared(pairs, texts(nodes), sets, percent), job)
-
     buckets = keyed.groupBy("bucket").agg(F.min("node").alias("lead"), F.max("node").alias("top")).where("lead < top")
     buckets = saved(buckets.drop("top"), job)
     members = saved(keyed.join(broadcast_if_small(buckets, 16), "bucket").distinct(), job)
+    pool = saved(texts(members.select("node")), job)
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        return saved(_compared(saved(likely(pairs), job), pool, sets, percent), job)
+
     votes = members.where("node > lead").groupBy("node", "lead").agg(F.count("*").alias("n"))
     stars = votes.groupBy(F.col("node").alias("a")).agg(F.min_by("lead", F.struct(-F.col("n"), "lead")).alias("b"))
     first = compared(stars)
 
     families = connected_components(first, job).withColumnRenamed("component", "family")
     tight = connected_components(first.where("close"), job)
-    placed = families.join(tight, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    within = saved(_linked_within(placed, texts, sets, percent, job), job)
-
-    placed = members.select("bucket", "node").join(families, "node", "left").withColumn(
-        "family", F.coalesce("family", "node"))
-    mixed = placed.groupBy("bucket").agg(
-        F.min("family").alias("low"), F.max("family").alias("high"), F.min_by("family", "node").alias("main"),
-    ).where("low < high").drop("low", "high")
-    placed = saved(placed.join(mixed, "bucket"), job)
-    apart = placed.where("family <> main").select(
-        "bucket", "main", F.col("node").alias("x"), F.col("family").alias("of_x"))
-    others = placed.select("bucket", F.col("node").alias("y"), F.col("family").alias("of_y"))
-    between = (
-        apart.join(others, "bucket")
-        .where("of_x <> of_y AND (of_y = main OR y < x)")
-        .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
+    groups = families.join(tight, "node", "left").select(
+        F.col("family").alias("group"), "node", F.coalesce("component", "node").alias("component"))
+    groups = groups.unionByName(members.join(families, "node", "left").select(
+        F.col("bucket").alias("group"), "node", F.coalesce("family", "node").alias("component")))
+    sizes = groups.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"),
+        (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0")
+    groups = saved(groups.join(sizes, "group"), job)
+
+    large = saved(_linked_within(groups.where(F.col("n") > PAIRED), pool, sets, percent), job)
+    small = groups.where(F.col("n") <= PAIRED)
+    pairs = (
+        small.where("component <> main").alias("x").join(small.alias("y"), "group")
+        .where("x.component <> y.component AND (y.component = x.main OR y.node < x.node)")
+        .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
         .distinct()
     )
-    links = [table.select("a", "b") for table in (first.where("close"), within, compared(between).where("close"))]
-    return connected_components(links[0].unionByName(links[1]).unionByName(links[2]), job)
+    close = first.unionByName(compared(pairs)).where("close").select("a", "b")
+    return connected_components(close.unionByName(large), job)
 
 
 def texts_of(nodes: DataFrame, texts: DataFrame, job: str) -> DataFrame:
