@@ -125,17 +125,35 @@ def words(texts: pa.Array, split_marks: bool = False) -> Words:
 
 def shingles(items: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's runs of ``size`` items and their offsets; a shorter text gives one run of all it has."""
-    total = len(items)
     counts = np.diff(offsets)
-    ends = np.repeat(offsets[1:], counts)
-    at = np.arange(total)
-    weights = np.random.default_rng(11).integers(1, 1 << 63, size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    out = items * weights[0]
-    for k in range(1, min(size, total)):
-        out[:-k] += np.where(at[k:] < ends[:-k], items[k:] * weights[k], np.uint64(0))
-    kept = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
-    keep = at - np.repeat(offsets[:-1], counts) < np.repeat(kept, counts)
-    return mix(out[keep]), np.concatenate([[0], np.cumsum(kept)])
+    ends = np.concatenate([[0], np.cumsum(np.where(counts > 0, np.maximum(counts - size + 1, 1), 0))])
+    factor = np.uint64(_BASE)
+    whole = items[: max(len(items) - size + 1, 0)].copy()
+    for k in range(1, size):
+        whole *= factor
+        whole += items[k : k + len(whole)]
+    inside = np.ones(len(items), bool)  # runs that do not reach into the next text
+    for k in range(1, size):
+        late = offsets[1:] - k
+        inside[late[late >= 0]] = False
+    whole = whole[inside[: len(whole)]]
+    short = np.flatnonzero((counts > 0) & (counts < size))
+    if len(short):
+        hashes = np.zeros(len(short), np.uint64)
+        for k in range(size - 1):
+            more = counts[short] > k
+            hashes[more] = hashes[more] * factor + items[offsets[short[more]] + k]
+        out, own = np.empty(ends[-1], np.uint64), np.ones(ends[-1], bool)
+        own[ends[short]] = False
+        out[own], out[ends[short]] = whole, hashes
+        whole = out
+    return mix(whole), ends
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
 
 def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -189,9 +207,9 @@ def overlaps(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.nd
     """Sizes of the intersection and of the union of each pair of sets."""
     both, union = np.zeros((2, len(left[1]) - 1), np.int64)
     for i in range(len(both)):
-        a = np.unique(left[0][left[1][i] : left[1][i + 1]])
-        b = np.unique(right[0][right[1][i] : right[1][i + 1]])
-        union[i] = len(np.unique(np.concatenate([a, b])))
+        a = distinct(left[0][left[1][i] : left[1][i + 1]])
+        b = distinct(right[0][right[1][i] : right[1][i + 1]])
+        union[i] = len(distinct(np.concatenate([a, b])))
         both[i] = len(a) + len(b) - union[i]
     return both, union
 

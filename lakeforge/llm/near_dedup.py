@@ -43,7 +43,7 @@ def _sign(size: int):
             for start, stop in arrays.chunks(texts):
                 found = arrays.words(texts[start:stop])
                 values, offsets = arrays.shingles(found.hashes, found.offsets, size)
-                sets = [np.unique(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+                sets = [arrays.distinct(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
                 counts = np.array([len(s) for s in sets], dtype=np.int64)
                 full = np.flatnonzero(counts)
                 minima = np.zeros((len(sets), MINIMA), dtype=np.uint32)
