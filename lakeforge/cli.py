@@ -63,10 +63,10 @@ def main(argv: list[str] | None = None) -> None:
             file_glob=args.glob,
             fmt=args.format,
         )
-        if args.evolving:
+        if args.catalog:
+            ingest.load_and_catalog(spark, spec, args.catalog, args.evolving).show(200, truncate=False)
+        elif args.evolving:
             ingest.ingest_evolving(spark, spec)
-        elif args.catalog:
-            ingest.load_and_catalog(spark, spec, args.catalog).show(200, truncate=False)
         else:
             ingest.ingest_parquet(spark, spec)
     else:

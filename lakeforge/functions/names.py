@@ -86,13 +86,6 @@ def _check_unique(raw_names, cleaned) -> None:
         seen[name] = raw
 
 
-def clean_columns(df: DataFrame, collapse: str = "once") -> DataFrame:
-    """Both renaming passes at once, by position."""
-    names = [clean_name(c, collapse) for c in df.columns]
-    _check_unique(df.columns, names)
-    return df.toDF(*names)
-
-
 def _clean_series(values, collapse: str):
     return pd.Series([None if v is None else clean_name(v, collapse) for v in values], dtype=object)
 

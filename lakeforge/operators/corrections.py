@@ -66,8 +66,6 @@ def apply_corrections(raw: DataFrame, winners: DataFrame, key: str = "id_vinculo
     per_record = winners.groupBy("record_id").agg(
         F.map_from_entries(F.collect_list(F.struct("column", "new_value"))).alias("__fixes")
     )
-    # Small correction sets are broadcast, so the records are never shuffled; large ones fall back to a join.
-    per_record = per_record
     joined = raw.join(per_record, raw[key] == per_record["record_id"], "left").drop("record_id")
     fixes = F.col("__fixes")
     replaced = {

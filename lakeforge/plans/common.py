@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators.records import parse_records
+from lakeforge.workspace import run_dir
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,6 +22,13 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_records(raw_records(spark, tables_dir))
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder on shared storage and read back, for jobs that pass over it many times."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def strip_ws(c) -> Column:
     """Text with surrounding white space removed."""
     return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", "")

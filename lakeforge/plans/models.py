@@ -2,6 +2,7 @@
 
 Both train distributed estimators on features computed with DataFrame expressions. The classifier trains on
 every labelled row except the held-out test rows; the clustering first aggregates to one row per municipality.
+Training passes over its input many times, so the features are stored first and the raw records are read once.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from lakeforge.config import MONTHLY_PAY_COLUMNS
 from lakeforge.functions.names import nfc_trim_col
 from lakeforge.operators.records import is_terminated
-from lakeforge.plans.common import count_if, read_table, records, strip_ws
+from lakeforge.plans.common import count_if, read_table, records, stored, strip_ws
 from lakeforge.workspace import run_dir
 
 log = logging.getLogger("lakeforge")
@@ -58,6 +59,7 @@ def termination_classifier(
     recs = records(spark, tables_dir).where(F.col("motivo_desligamento").isNotNull())
     labelled = recs.withColumn("label", (F.col("motivo_desligamento") != 0).cast("int"))
     feats, names = classifier_features(labelled)
+    feats = stored(feats.select("id_vinculo", "label", *names), "termination_features")
     is_test = (F.col("id_vinculo") % test_modulus) == 0
     train, test = feats.where(~is_test), feats.where(is_test)
     pipeline = Pipeline(stages=[
@@ -78,8 +80,13 @@ def termination_classifier(
     return scored.drop("rawPrediction")
 
 
-def municipality_pay_clusters(spark: SparkSession, tables_dir: str, k: int = 6, seed: int = 11) -> DataFrame:
-    """Cluster municipalities by pay level, turnover and workforce profile with k-means until it settles."""
+def municipality_pay_clusters(
+    spark: SparkSession, tables_dir: str, k: int = 6, seed: int = 11, max_rounds: int = 10_000
+) -> DataFrame:
+    """Cluster municipalities by pay level, turnover and workforce profile with k-means until it settles.
+
+    Raises when the centres still move after ``max_rounds`` rounds, rather than return unsettled clusters.
+    """
     pay = F.col("vl_remun_media_nom")
     profile = (
         records(spark, tables_dir)
@@ -97,16 +104,18 @@ def municipality_pay_clusters(spark: SparkSession, tables_dir: str, k: int = 6,
         .withColumn("log_mean_pay", F.log1p("mean_pay"))
         .withColumn("log_records", F.log1p("records"))
     )
+    profile = stored(profile, "municipality_profile")
     inputs = ["log_mean_pay", "termination_rate", "female_share", "mean_age", "mean_schooling", "log_records"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features", predictionCol="cluster"),
+        KMeans(k=k, seed=seed, maxIter=max_rounds, tol=1e-6, featuresCol="features", predictionCol="cluster"),
     ])
     fitted = pipeline.fit(profile)
     summary = fitted.stages[-1].summary
-    log.info("municipality clusters: %d iterations (settled before the cap: %s), sizes %s",
-             summary.numIter, summary.numIter < 100, summary.clusterSizes)
+    if summary.numIter >= max_rounds:
+        raise RuntimeError(f"k-means has not settled after {max_rounds} rounds")
+    log.info("municipality clusters: settled after %d rounds, sizes %s", summary.numIter, summary.clusterSizes)
     clustered = fitted.transform(profile)
     names = read_table(spark, tables_dir, "municipalities").select(
         F.col("municipality_code").alias("municipio"), nfc_trim_col("name").alias("name"), "state_abbr"

@@ -15,6 +15,10 @@ def test_ingest_with_catalog_and_report(spark, scratch, sf0001):
               .withColumnRenamed("count", "rows").collect()}
     assert counts == {35: 1, 11: 1, None: 2}
     spark.sql("DROP TABLE lf_cli_bronze")
+    cli.main(["ingest", "--landing", folder, "--table", table + "_evolving", "--evolving",
+              "--sample", os.path.join(folder, "emp_norte_000.txt.gz"), "--catalog", "lf_cli_evolving"])
+    assert spark.table("lf_cli_evolving").count() == 4
+    spark.sql("DROP TABLE lf_cli_evolving")
     out = os.path.join(scratch, "report")
     cli.main(["report", "termination_reason_counts", "--tables", sf0001, "--out", out])
     assert spark.read.parquet(out).count() > 0

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -28,3 +29,8 @@ def test_clusters_cover_every_municipality_and_settle(spark, sf001):
     assert set(first) == {r.m for r in listed.collect()}
     assert first == again
     assert len(set(first.values())) == 6
+
+
+def test_unsettled_clusters_are_refused(spark, sf001):
+    with pytest.raises(RuntimeError, match="not settled"):
+        models.municipality_pay_clusters(spark, sf001, max_rounds=1)

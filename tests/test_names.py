@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeforge.functions.names import clean_name, clean_names, sanitize_name
+from lakeforge.functions.names import clean_name, clean_names, sanitize_columns, sanitize_name, snake_case_columns
 
 
 @pytest.mark.parametrize(
@@ -50,3 +50,11 @@ def test_empty_and_colliding_names_raise():
 def test_unknown_collapse_mode():
     with pytest.raises(ValueError):
         clean_name("a", "twice")
+
+
+def test_renaming_passes_over_a_table(spark):
+    df = spark.createDataFrame([(1, 2)], "`Vl Remun Média (SM)` int, `Setor 2.0` int")
+    assert snake_case_columns(df).columns == ["vl_remun_média_(sm)", "setor_2_0"]
+    assert sanitize_columns(snake_case_columns(df)).columns == ["vl_remun_media_sm", "setor_2_0"]
+    with pytest.raises(ValueError):
+        sanitize_columns(df.toDF("mês", "mes"))

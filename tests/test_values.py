@@ -2,7 +2,10 @@
 
 import pytest
 
-from lakeforge.functions.values import code_prefix, decimal_comma, filter_equals, int_of_text, lenient_int
+from lakeforge.functions.values import (
+    code_prefix, decimal_comma, filter_equals, int_of_text, lenient_int, parse_decimal_comma, replace_columns,
+    with_constant,
+)
 
 CASES = [
     # text, decimal comma, lenient int (month rule), integer text
@@ -46,3 +49,11 @@ def test_code_prefix(spark):
 def test_filter_equals_coerces_the_literal(spark):
     df = spark.createDataFrame([(1,), (2,)], "Row bigint")
     assert [r.Row for r in filter_equals(df, "Row", "2").collect()] == [2]
+
+
+def test_whole_table_conversions(spark):
+    df = spark.createDataFrame([("1,5", "7.0"), (None, "x")], "pay string, month string")
+    df = with_constant(parse_decimal_comma(df, ["pay"]), "ano", "2020", "int")
+    df = replace_columns(df, {"mes": lenient_int("month")}, drop=["month"])
+    assert df.dtypes == [("pay", "double"), ("ano", "int"), ("mes", "int")]
+    assert [tuple(r) for r in df.collect()] == [(1.5, 2020, 7), (None, 2020, None)]
