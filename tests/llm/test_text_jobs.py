@@ -94,6 +94,28 @@ def test_passages_shared_by_documents_are_found(spark, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_are_covered_from_end_to_end(spark):
+    rng = np.random.default_rng(6)
+    shared = {size: prose(rng, size, 10**6) for size in (50, 100, 1000)}
+    altered = shared[1000].split()
+    altered[500:501] = ["new", "words"]
+    texts = [f"{prose(rng, 70, 10**6)} {text} {prose(rng, 60, 10**6)}" for text in shared.values() for _ in range(3)]
+    texts.append(f"{prose(rng, 70, 10**6)} {' '.join(altered)} {prose(rng, 60, 10**6)}")
+    # Shares more of the text with 11 than 11 does with the first copy, in 10.
+    run = prose(rng, 120, 10**6).split()
+    texts += [" ".join([prose(rng, 30, 10**6), *run[a:b], prose(rng, 30, 10**6)]) for a, b in ((50, 120), (0, 120), (0, 120))]
+    docs = spark.createDataFrame([(i, t, "a", "n") for i, t in enumerate(texts)], SCHEMA)
+    got = {}
+    for r in passages.repeated_passages(docs).orderBy("first_word").collect():
+        got.setdefault(r.doc_id, []).append((r.first_word, r.last_word, r.removed))
+    assert {i: got[i] for i in range(9)} == {
+        3 * n + i: [(70, 69 + size, i > 0)] for n, size in enumerate(shared) for i in range(3)}
+    assert (got[9][0][0], got[9][-1][1]) == (70, 1070)
+    assert got[10] == [(30, 99, False)]
+    assert got[11] == [(30, 79, False), (80, 149, True)]
+    assert got[12] == [(30, 149, True)]
+
+
 def test_mixture_meets_its_targets(docs, rows, empty):
     got = mixing.mixture(docs).collect()
     sizes = {i: len(WORDS.findall(text or "")) for i, text, *_ in rows}
