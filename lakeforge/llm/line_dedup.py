@@ -1,7 +1,9 @@
 """Repeated lines, also slightly altered ones, across all documents.
 
-Lines are sets of 8-character shingles. MinHash bands tuned for recall propose candidates, exact set comparison
-confirms them, and of each connected group one line stays: the first, by document and line number.
+Lines are sets of 3-character shingles, so that one altered character leaves short lines similar. Two long lines of one
+language have most of these in common whatever they say, so long lines are sets of 8-character shingles. MinHash bands
+tuned for recall propose candidates, exact set comparison confirms them, and of each connected group one line stays: the
+first, by document and line number.
 """
 
 from __future__ import annotations
@@ -17,21 +19,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm import arrays
-from lakeforge.llm.links import link_candidates, texts_of
+from lakeforge.llm.links import connected_components, link_candidates, texts_of
 from lakeforge.llm.tables import broadcast_if_small, saved
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: 8 bands of 4 minima: a pair at the threshold of 0.8 is missed 1 time in 70, one at 0.9 1 time in 7,000.
-BANDS, ROWS, SHINGLE = 8, 4, 8
-
-
-def _line_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return arrays.shingles(*arrays.characters(texts), SHINGLE)
+#: Shingle size, bands and minima per band of short and of long lines. A pair at the threshold of 0.8 is missed 1 time in
+#: 80 and 1 time in 70. Short lines share more shingles by chance, so their bands are narrower.
+SHORT, LONG = (3, 24, 8), (8, 8, 4)
+#: Lines with more different 8-character shingles than the first count as long, up to the second as short. Lines in
+#: between are both: similar sets differ in size by a fifth at most, so every similar pair is compared.
+LEAST_LONG, MOST_SHORT = 200, 250
+
+
+def _line_sets(marked: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of lines that begin with a mark: ``L`` for long ones, ``S`` for short ones."""
+    long = pc.starts_with(marked, "L").to_numpy(zero_copy_only=False)
+    characters = arrays.characters(pc.utf8_slice_codeunits(marked, 1))
+    small, small_ends = arrays.shingles(*characters, SHORT[0])
+    if not long.any():
+        return small, small_ends
+    large, large_ends = arrays.shingles(*characters, LONG[0])
+    begins = np.where(long, len(small) + large_ends[:-1], small_ends[:-1])
+    counts = np.where(long, np.diff(large_ends), np.diff(small_ends))
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    return np.concatenate([small, large])[np.repeat(begins - ends[:-1], counts) + np.arange(ends[-1])], ends
+
+
+def _kinds(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the short and of the long lines."""
+    values, ends = arrays.shingles(*arrays.characters(lines), LONG[0])
+    counts = np.diff(ends)
+    for i in np.flatnonzero(counts > LEAST_LONG):
+        counts[i] = len(arrays.distinct(values[ends[i] : ends[i + 1]]))
+    return np.flatnonzero(counts <= MOST_SHORT), np.flatnonzero(counts > LEAST_LONG)
+
+
+def _buckets(lines: pa.Array, at: np.ndarray, kind: tuple[int, int, int]) -> pa.Array:
+    """Band keys of the lines at some positions; the other lines have none."""
+    size, bands, rows = kind
+    sets = arrays.shingles(*arrays.characters(lines.take(pa.array(at))), size)
+    keys = arrays.band_keys(arrays.minhash(*sets, bands * rows), bands, rows)
+    counts = np.zeros(len(lines), np.int32)
+    counts[at] = bands
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)),
+                                    pa.array(np.ascontiguousarray(keys).reshape(-1)))
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
-    """Non-blank lines of some texts, trimmed: text index, line number from 0, text and 64-bit digest."""
+    """Non-blank lines of some texts, trimmed: text index, line number from 0, text and digest (an even number)."""
     split = pc.split_pattern(pc.fill_null(texts, ""), "\n")
     of = pc.list_parent_indices(split).to_numpy(zero_copy_only=False)
     number = np.arange(len(of)) - np.searchsorted(of, of)
@@ -42,18 +78,18 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarra
     data, offsets = arrays.utf8(lines)
     data, ends = data.tobytes(), offsets.tolist()
     nodes = np.fromiter((arrays.digest64(data[a:b]) for a, b in zip(ends[:-1], ends[1:])), np.int64, len(lines))
-    return of[keep], number[keep], lines, nodes
+    return of[keep], number[keep], lines, nodes & ~1
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in arrays.chunks(batch.column("text")):
             of, number, lines, nodes = _lines(batch.column("text")[start:stop])
-            minima = arrays.minhash(*_line_sets(lines), BANDS * ROWS)
+            short, long = _kinds(lines)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id")[start:stop].take(pa.array(of)), pa.array(number.astype(np.int32)),
-                 pa.array(nodes), arrays.list_column(arrays.band_keys(minima, BANDS, ROWS))],
-                names=["doc_id", "line", "node", "bands"],
+                 pa.array(nodes), _buckets(lines, short, SHORT), _buckets(lines, long, LONG)],
+                names=["doc_id", "line", "node", "short", "long"],
             )
 
 
@@ -61,25 +97,33 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in arrays.chunks(batch.column("text")):
             _, _, lines, nodes = _lines(batch.column("text")[start:stop])
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), lines], names=["node", "text"])
+            for mark, at in zip("SL", _kinds(lines)):
+                marked = pc.binary_join_element_wise(mark, lines.take(pa.array(at)), "")
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[at] + (mark == "L")), marked], names=["node", "text"])
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Lines to remove, as ``doc_id`` and ``lines`` (their numbers from 0, sorted).
 
-    Two lines repeat each other if their sets of 8-character shingles (trimmed text) have a Jaccard similarity of at
-    least ``percent`` / 100; a shorter line is one shingle. Of each group of lines linked this way, also within one
+    Two lines repeat each other if their sets of 3-character shingles (trimmed text; 8-character ones for lines of more
+    than about 200 characters) have a Jaccard similarity of at least ``percent`` / 100; a shorter line is one shingle.
+    At 80, one altered character is tolerated in lines of 29 characters or more. Of each group of lines linked this way, also within one
     document, only the first by ``doc_id`` and line number stays. Blank lines, null texts and rows without
     ``doc_id`` take no part; rows that repeat a ``doc_id`` count as one document.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    lines = saved(docs.mapInArrow(_sign, "doc_id long, line int, node long, bands array<long>"), "line-signatures")
+    lines = saved(docs.mapInArrow(_sign, "doc_id long, line int, node long, short array<long>, long array<long>"),
+                  "line-signatures")
 
     def texts(nodes: DataFrame) -> DataFrame:
         return texts_of(nodes, docs.mapInArrow(_texts, "node long, text string"), "line-nodes")
 
-    keyed = lines.select(F.explode("bands").alias("bucket"), "node")
-    joined = link_candidates(keyed, texts, _line_sets, percent, "line-links")
+    # A line's node is even where it counts as short and odd where it counts as long.
+    keyed = lines.select(F.explode("short").alias("bucket"), "node").unionByName(
+        lines.select(F.explode("long").alias("bucket"), (F.col("node") + 1).alias("node")))
+    linked = link_candidates(keyed, texts, _line_sets, percent, "line-links")
+    even = [(F.col(c) - F.pmod(F.col(c), F.lit(2))).alias(to) for c, to in (("node", "a"), ("component", "b"))]
+    joined = connected_components(linked.select(*even), "line-groups-linked")
     placed = lines.select("doc_id", "line", "node").join(broadcast_if_small(joined, 24), "node", "left").select(
         F.struct("doc_id", "line").alias("at"), F.coalesce("component", "node").alias("component"))
     groups = placed.groupBy("component").agg(F.min("at").alias("first"), F.max("at").alias("last"))

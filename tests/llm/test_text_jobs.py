@@ -80,6 +80,18 @@ def test_repeated_lines_keep_the_first(spark, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_with_a_change_in_the_middle_repeat(spark):
+    rng = np.random.default_rng(4)
+    notice = "Copyright {} Example Inc. All rights reserved"
+    middle = prose(rng, 45)  # between short and long
+    lines = [notice.format(2020), notice.format(2021), "All the words of line x are its own", "All the words of line y are its own",
+             "Line 1 here", "Line 2 here", middle, middle[:120] + "#" + middle[121:], "-" * 100, "-" * 900]
+    long = prose(rng, 400)
+    lines += [long, long[:900] + "#" + long[901:], prose(rng, 400, 300), prose(rng, 400, 300)]
+    docs = spark.createDataFrame([(i, line, "a", "n") for i, line in enumerate(lines)], SCHEMA)
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {1, 3, 7, 9, 11}
+
+
 def test_passages_shared_by_documents_are_found(spark, empty):
     rng = np.random.default_rng(5)
     shared = [prose(rng, 50, 10**6) for _ in range(20)]
