@@ -2,7 +2,8 @@
 
 Each table hashes a vector by 10 random projections, cut into steps. A query visits its own bucket and 99 perturbed
 ones per table, in order of their estimated chance of holding neighbours (perturbing the projections that lie
-closest to a step's edge first). Candidates of all tables are merged and ranked by their exact distance.
+closest to a step's edge first). Candidates of all tables are merged and ranked by their exact distance. Queries whose
+buckets hold too few vectors, such as those far from all others, are compared with every vector.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.llm.tables import saved
 from lakeforge.llm.vectors import best_of, search_in_blocks, usable
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,6 +47,19 @@ def probing_order(projections: int, probes: int) -> list[list[int]]:
     return chosen
 
 
+def _ranked(asked_ids, asked, ids, vectors, k, seen):
+    """The ``k`` nearest of the vectors that each query has ``seen``, without itself."""
+    of, at, scores = [], [], []
+    for i, query in enumerate(asked):
+        near = np.flatnonzero(seen[i] & (ids != asked_ids[i]))
+        gaps = np.sqrt(np.square(vectors[near] - query).sum(axis=1))
+        best = best_of(gaps, ids[near], k)
+        of.append(np.full(len(best), i))
+        at.append(near[best])
+        scores.append(gaps[best])
+    return np.concatenate(of), np.concatenate(at), np.concatenate(scores)
+
+
 def _probed(spread: float, k: int):
     def search(asked_ids, asked, ids, vectors):
         rng = np.random.default_rng(17)
@@ -70,15 +85,14 @@ def _probed(spread: float, k: int):
             sizes = (high - low).reshape(-1)
             spots = np.repeat(low.reshape(-1) - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             seen[np.repeat(np.broadcast_to(rows, low.shape).reshape(-1), sizes), by_code[spots]] = True
-        of, at, scores = [], [], []
-        for i, query in enumerate(asked):
-            near = np.flatnonzero(seen[i] & (ids != asked_ids[i]))
-            gaps = np.sqrt(np.square(vectors[near] - query).sum(axis=1))
-            best = best_of(gaps, ids[near], k)
-            of.append(np.full(len(best), i))
-            at.append(near[best])
-            scores.append(gaps[best])
-        return np.concatenate(of), np.concatenate(at), np.concatenate(scores)
+        return _ranked(asked_ids, asked, ids, vectors, k, seen)
+
+    return search
+
+
+def _compared_with_all(k: int):
+    def search(asked_ids, asked, ids, vectors):
+        return _ranked(asked_ids, asked, ids, vectors, k, np.broadcast_to(True, (len(asked), len(vectors))))
 
     return search
 
@@ -89,6 +103,7 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     smaller ``vec_id``.
 
     About 0.98 of the true neighbours are found among unit vectors in random directions, more where vectors cluster.
+    Every query gets ``k`` rows, or all other vectors of its length if there are fewer.
     Vectors that are null, empty, all zero or hold a null or non-finite component take no part. The spread that
     scales the hash functions comes from ``SAMPLE`` vectors; every vector is indexed.
     """
@@ -98,7 +113,13 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     length = max(map(len, sample), default=1)
     sample = np.array([v for v in sample if len(v) == length]).reshape(-1, length)
     spread = float(np.sqrt(np.square(sample - sample.mean(axis=0)).sum(axis=1).mean())) if len(sample) else 1.0
-    return search_in_blocks(vectors, asked, _probed(spread or 1.0, k), k, "double", descending=False)
+    found = saved(search_in_blocks(vectors, asked, _probed(spread or 1.0, k), k, "double", descending=False), "neighbours")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    lacking = saved(asked.join(full, "vec_id", "left_anti"), "neighbours-lacking")
+    if lacking.isEmpty():
+        return found
+    rest = search_in_blocks(vectors, lacking, _compared_with_all(k), k, "double", descending=False)
+    return found.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(rest)
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

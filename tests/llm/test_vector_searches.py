@@ -51,6 +51,22 @@ def test_nearest_vectors_are_found(table, vectors):
     assert hits >= 0.9 * total
 
 
+def test_every_query_gets_all_the_neighbours_there_are(spark):
+    rng = np.random.default_rng(2)
+    few = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(8, 16)))]
+    far = [(100 + i, v.tolist()) for i, v in enumerate(rng.normal(size=(200, 12)) * np.where(np.arange(200) < 5, 9, 1)[:, None])]
+    table = spark.createDataFrame(few + far, SCHEMA)
+    got = {}
+    for r in nearest(table, table.where("vec_id < 105")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for rows, queries in ((few, range(8)), (far, range(100, 105))):
+        exact = np.array([v for _, v in rows], np.float32).astype(float)
+        for q in queries:
+            own = q - rows[0][0]
+            want = [i + rows[0][0] for i in best(np.sqrt(np.square(exact - exact[own]).sum(axis=1)), own, 10)]
+            assert len(got[q]) == len(want) and (q >= 100 or got[q] == want)
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert nearest(empty, empty).count() == 0 and highest_products(empty, empty).count() == 0
