@@ -22,7 +22,9 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that occurred before, in any document, are taken out of the texts; every document stays."""
-    rest = line_dedup.remove_repeated_lines(docs)
+    # Rows are told apart by a number of their own, as two texts may have one doc_id or none.
+    rows = saved(docs.withColumn("__id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()), "line-rows")
+    rest = line_dedup.remove_repeated_lines(rows).withColumn("doc_id", F.col("__id"))
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -39,13 +39,14 @@ def target_sizes(sizes: dict[str | None, int], weights: Sequence[float], most_ep
 
 
 def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_epochs: int = MOST_EPOCHS,
-            seed: int = 1) -> DataFrame:
+            seed: int = 1, keep: Sequence[str] = ()) -> DataFrame:
     """Per document: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (its source's words in the
     mix) and ``taken`` (words the mix takes from it, repeats counted).
 
     The words taken from a source add up to its target, rounded; the document at the cut is taken in part. Null
     texts have size 0; a null source is a source of its own, last in order. Repeated rows count as often as they
-    occur. The order is a hash of ``doc_id`` and ``seed``, so reruns agree. An empty table gives an empty result.
+    occur. The order is a hash of ``doc_id`` (of the text where it is null) and ``seed``, so reruns
+    agree. The columns ``keep`` are returned as well. An empty table gives an empty result.
     The per-source totals (one row per source name) are the only data that reaches the driver.
     """
     sized = saved(
@@ -53,6 +54,9 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_epochs: in
             F.col("doc_id").cast("long").alias("doc_id"),
             F.col("source").cast("string").alias("source"),
             F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
+            F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(
+                F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed))).alias("order"),
+            *keep,
         ),
         "mix-sizes",
     )
@@ -64,25 +68,26 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_epochs: in
     keyed = (
         sized.join(plan, F.col("source").eqNullSafe(F.col("name")))
         .drop("name")
-        .withColumn("order", F.xxhash64("doc_id", F.lit(seed)))
     )
     placed = running_totals(keyed, "group", ["order", "doc_id", "size"], "size", "reached", "mix-order")
     whole = F.when(F.col("source_size") > 0, F.floor(F.round("target") / F.col("source_size"))).otherwise(0)
     rest = F.round("target").cast("long") - whole * F.col("source_size")
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest - (F.col("reached") - F.col("size"))))
     return placed.select(
-        "doc_id", "source", "size", "source_size", "target", (whole * F.col("size") + part).cast("long").alias("taken")
+        "doc_id", "source", "size", "source_size", "target", (whole * F.col("size") + part).cast("long").alias("taken"),
+        *keep,
     )
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as the mix takes it. A document at a cut counts whole if at
-    least half of it is taken. ``doc_id`` is taken as unique; rows without it and texts without words are left out."""
-    known = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    times = mixture(known).where("size > 0").select(
-        "doc_id", F.floor(F.col("taken") / F.col("size") + F.lit(0.5)).cast("int").alias("__times")
+    least half of it is taken. Every row counts by itself, also without ``doc_id`` or with one that another row has;
+    texts without words are left out."""
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "mix-rows")
+    times = mixture(rows, keep=["__row"]).where("size > 0").select(
+        "__row", F.floor(F.col("taken") / F.col("size") + F.lit(0.5)).cast("int").alias("__times")
     ).where("__times > 0")
-    return known.join(times, "doc_id").withColumn(
+    return rows.join(times, "__row").withColumn(
         "__times", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(*docs.columns)
 
 

@@ -118,11 +118,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without near duplicates (5-word shingles, similarity 0.8): one row of each group stays, and one row
-    of each repeated ``doc_id``. Rows without ``doc_id`` stay."""
-    known = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    kept = near_duplicates(known).where("kept").select("doc_id")
-    return known.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
+    """``docs`` without near duplicates (5-word shingles, similarity 0.8): of each group the row with the smallest
+    ``doc_id`` stays. Rows are compared by their texts alone, also without ``doc_id`` or with one that another row has."""
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "near-rows")
+    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("__row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")
+    kept = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(first).select("first.__row")
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lakeforge.llm import licences, line_dedup, mixing, near_dedup, packing, passages, selection, toxicity
 
 SCHEMA = "doc_id long, text string, source string, node string"  # node: a name that the jobs use themselves
@@ -140,6 +141,19 @@ def test_mixture_meets_its_targets(docs, rows, empty):
     assert mixing.mixture(empty).count() == 0
 
 
+def test_texts_without_an_id_of_their_own_are_kept(spark):
+    rng = np.random.default_rng(12)
+    rows = [(i, f"{prose(rng, 20, 10**6)}\n{prose(rng, 20, 10**6)}", "a", "n") for i in (None, None, 1, 1, 2)]
+    rows.append((1, "first\n" + rows[4][1], "a", "n"))  # its lines repeat those of document 2
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    texts = {text for _, text, *_ in rows}
+    assert {r.text for r in mixing.mix_documents(docs).collect()} == texts
+    assert {(r.doc_id, r.text) for r in near_dedup.keep_one_of_each_group(docs).collect()} >= {r[:2] for r in rows[:4]}
+    lines = corpus_pipeline.drop_repeated_lines(spark, docs.withColumn("n_chars", F.length("text").cast("long")), "")
+    assert sorted((r.doc_id or 0, r.text) for r in lines.collect()) == sorted(
+        [(r[0] or 0, r[1]) for r in rows[:5]] + [(1, "first")])
+
+
 def test_targets_are_capped_and_reshared():
     assert mixing.target_sizes({"a": 10, "b": 10, None: 980}, (1, 2, 3), 3) == {"a": 30.0, "b": 30.0, None: 940.0}
     assert mixing.target_sizes({"a": 0, "b": 0}, (1, 2, 3), 3) == {"a": 0.0, "b": 0.0}
