@@ -1,14 +1,17 @@
 """Finding licence notices in texts, and naming the licence's family.
 
-A logistic regression over word n-grams is trained on notices written out from templates, against ordinary
-paragraphs of the corpus as the unknown class. A threshold calibrated on paragraphs it was not trained on keeps the
+A logistic regression over word n-grams is trained on notices written out from templates and on the licences' own
+texts with the file headers they ask for, against ordinary paragraphs of the corpus as the unknown class. A threshold calibrated on paragraphs it was not trained on keeps the
 unknown ones out, and a comparison with the family's own templates confirms each prediction. Everything runs as
 built-in functions and Spark ML stages, without Python on the executors.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from functools import reduce
+from pathlib import Path
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -46,8 +49,13 @@ NO_NOTICES = ["Licensed under the terms of our agreement.", "The driver showed a
               "The public library is open.", "Version 2.0 is out.", "The general public is invited."]
 #: Paragraphs of the corpus to learn the unknown class from, and as many to calibrate on, at most.
 SAMPLE = 5_000
-#: Least share of a template's words that a notice must have.
+#: Least share of a template's words that a notice must have, and of word pairs that it must share with a licence's text.
 CONFIRMED = 0.8
+#: Lines and paragraphs with fewer different word pairs say too little to be told as parts of a licence's text.
+LEAST_LINE, LEAST_PARAGRAPH = 4, 8
+#: Words of licence texts; paragraphs with one of them are no examples of ordinary ones.
+LICENCE_WORDS = ("licen[cs]e|creative commons|cc0|cc by|copyright|warrant|redistribut|free software|hereby grant"
+                 "|the software|contributors")
 
 _WORD = r"[^\p{L}\p{N}]+"
 
@@ -56,12 +64,38 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), _WORD), lambda w: w != ""))
 
 
+def licence_texts() -> dict[str, list[str]]:
+    """Paragraphs of each family's licence texts, with their line breaks."""
+    found = {}
+    for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        family = re.sub(r"-[\d.]+$", "", path.stem)
+        found.setdefault(family, []).extend(p for p in re.split(r"\n\s*\n", path.read_text("utf-8")) if p.strip())
+    return found
+
+
+def _pairs(text: Column) -> Column:
+    """Different pairs of neighbouring words."""
+    words = F.filter(F.split(F.lower(text), _WORD), lambda w: w != "")
+    both = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.array_distinct(F.array_compact(both))
+
+
+def _plain_pairs(text: str) -> list[str]:
+    words = [w for w in re.split(r"[\W_]+", text.lower()) if w]
+    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+
+
 def _templates(spark: SparkSession) -> DataFrame:
-    """``text`` and ``family`` of every written-out notice and near miss."""
+    """``text`` and ``family`` of every written-out notice and near miss, and of the licence texts' paragraphs and
+    lines."""
     rows = [(phrase.format(name), family) for family, names in NAMES.items() for name in names for phrase in PHRASES]
     rows += [(text, UNKNOWN) for text in NO_NOTICES] * 5
-    pairs = F.array(*[F.struct(F.lit(text).alias("text"), F.lit(family).alias("family")) for text, family in rows])
-    return spark.range(1).select(F.inline(pairs))
+    for family, texts in licence_texts().items():
+        for text in texts:
+            parts = {" ".join(text.split()), *map(str.strip, text.split("\n"))}
+            rows += [(part, family) for part in sorted(parts) if len(_plain_pairs(part)) >= LEAST_LINE]
+    listed = json.dumps([{"text": text, "family": family} for text, family in rows])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(listed), "array<struct<text string, family string>>")))
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
@@ -79,7 +113,7 @@ def train(docs: DataFrame) -> tuple[PipelineModel, list[str], float]:
     spark = docs.sparkSession
     families = [UNKNOWN, *NAMES]
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1000)) < 50
-    plain = paragraphs(docs.where(share)).where("NOT lower(text) RLIKE 'licen[cs]e|creative commons|cc0|cc by'")
+    plain = paragraphs(docs.where(share)).where(~F.lower("text").rlike(LICENCE_WORDS))
     plain = saved(plain.limit(2 * SAMPLE), "licence-sample")
     half = F.pmod(F.xxhash64("text"), F.lit(2))
     known = _templates(spark).unionByName(plain.where(half == 0).select("text", F.lit(UNKNOWN).alias("family")))
@@ -103,7 +137,9 @@ def find_notices(docs: DataFrame) -> DataFrame:
     ``notice`` (the line).
 
     A line counts if the classifier puts it above the calibrated threshold and it has at least 80 % of the words of
-    one of the family's names. Null and empty texts have no notices; rows that repeat a document repeat its notices.
+    one of the family's names. It also counts if the classifier holds it for a notice at all and it is part of the
+    family's licence texts: it and one of their paragraphs share 80 % of the word pairs of the shorter one. So the
+    lines of a wrapped licence text are notices. Null and empty texts have no notices; rows that repeat a document repeat its notices.
     """
     model, families, least = train(docs)
     p = vector_to_array("probability")
@@ -114,11 +150,22 @@ def find_notices(docs: DataFrame) -> DataFrame:
         "doc_id", "line", F.col("text").alias("notice"), (1 - p[0]).alias("probability"),
         F.element_at(F.array(*map(F.lit, families)), F.array_position(
             F.slice(p, 2, len(families)), F.array_max(F.slice(p, 2, len(families)))).cast("int") + 1).alias("family"),
-    ).where(F.col("probability") >= least)
+    ).where(F.col("probability") >= 0.5)
     own = _words(F.col("notice"))
     confirmed = F.exists(F.element_at(names, F.col("family")),
                          lambda name: F.size(F.array_intersect(own, name)) >= CONFIRMED * F.size(name))
-    return found.where(confirmed).select("doc_id", "line", "family", "probability", "notice")
+    texts = {family: [pairs for pairs in map(_plain_pairs, paragraphs) if len(pairs) >= LEAST_PARAGRAPH]
+             for family, paragraphs in licence_texts().items()}
+    known = F.element_at(F.from_json(F.lit(json.dumps(texts)), "map<string, array<array<string>>>"), F.col("family"))
+    pairs = _pairs(F.col("notice"))
+    # Lines with fewer pairs from any licence text cannot pass the comparison by paragraph, which costs more.
+    usual = sorted({pair for paragraphs in texts.values() for own in paragraphs for pair in own})
+    hits = F.size(F.filter(pairs, lambda pair: pair.isin(usual)))
+    likely = hits >= CONFIRMED * F.least(F.size(pairs), F.lit(LEAST_PARAGRAPH))
+    quoted = (F.size(pairs) >= LEAST_LINE) & likely & F.exists(known, lambda text: F.size(F.array_intersect(
+        pairs, text)) >= CONFIRMED * F.least(F.size(pairs), F.size(text)))
+    named = (F.col("probability") >= least) & confirmed
+    return found.where(named | F.coalesce(quoted, F.lit(False))).select("doc_id", "line", "family", "probability", "notice")
 
 
 def _plain_words(name: str) -> set[str]:

@@ -220,3 +220,18 @@ def test_licence_notices_are_named(spark):
             for i in range(400)] + [(500, None, "a", "n"), (501, "", "a", "n")]
     got = licences.find_notices(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {(r.doc_id, r.line, r.family) for r in got} == {(i, 1, family) for i, (_, family) in notices.items()}
+
+
+def test_licence_texts_are_notices(spark):
+    rng = np.random.default_rng(11)
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files, to deal in the Software without restriction")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that "
+           "the following conditions\nare met:")
+    gpl = "This program is free software: you can redistribute it and/or modify"
+    texts = {1: mit, 2: bsd, 3: gpl, 4: "Released under the MIT License."}
+    rows = [(i, texts.get(i, prose(rng, 30) + "\nThe people of the town were free to use the harbour."), "a", "n")
+            for i in range(400)]
+    got = {(r.doc_id, r.line): r.family for r in licences.find_notices(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got.pop((3, 0)) in ("gpl", "agpl", "lgpl")  # their headers begin alike
+    assert got == {(1, 0): "mit", (2, 0): "bsd", (2, 1): "bsd", (4, 0): "mit"}
