@@ -7,7 +7,9 @@ applies it to the ``documents``, ``labels`` or ``embeddings`` table of a folder:
 * ``toxicity``: score texts by their worst sentences;   * ``selection``: draw the texts most like a target corpus;
 * ``near_dedup``, ``line_dedup``, ``passages``: near-duplicate documents, lines and passages;
 * ``neighbours``, ``top_scores``: nearest vectors and highest inner products;
-* ``licences``: find and name licence notices.
+* ``licences``: find and name licence notices;            * ``spellings``: more frequent spellings of rare words;
+* ``phrases``: word sequences that belong together;       * ``fingerprints``: short fingerprints of whole texts.
 
-``arrays`` (numpy kernels run inside tasks), ``tables`` and ``links`` hold what they share.
+``arrays`` (numpy kernels run inside tasks), ``quotient_filter`` (exact counters of word sequences), ``tables`` and
+``links`` hold what they share.
 """

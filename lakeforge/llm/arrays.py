@@ -92,6 +92,32 @@ class Words:
         return mix((self.sums[ends] - self.sums[self.starts]) * inverse[self.starts])
 
 
+@dataclass
+class Runs:
+    """Runs of a batch by number: the different ones as an Arrow array, each run's number in it, its first byte, and the
+    n + 1 run offsets of the texts."""
+
+    different: pa.Array
+    codes: np.ndarray
+    starts: np.ndarray
+    offsets: np.ndarray
+
+
+def runs(data: np.ndarray, ends_of: np.ndarray, solid: np.ndarray) -> Runs:
+    """The longest runs of ``solid`` bytes within each text; ``ends_of`` are the n + 1 offsets of the texts."""
+    bounds = ends_of[(ends_of > 0) & (ends_of < len(data))]
+    first, last = solid.copy(), solid.copy()
+    first[1:] &= ~solid[:-1]
+    last[:-1] &= ~solid[1:]
+    first[bounds] = solid[bounds]
+    last[bounds - 1] = solid[bounds - 1]
+    starts = np.flatnonzero(first)
+    offsets = np.concatenate([[0], np.cumsum(np.flatnonzero(last) + 1 - starts)]).astype(np.int64)
+    found = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[solid].tobytes()))
+    found = found.dictionary_encode()
+    return Runs(found.dictionary, found.indices.to_numpy(), starts, np.searchsorted(starts, ends_of))
+
+
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[97:123] = True
 _MARK = np.zeros(256, dtype=bool)
