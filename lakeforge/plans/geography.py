@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from lakeforge.functions.names import nfc_trim_col
 from lakeforge.operators.frequency import top_k
 from lakeforge.operators.records import is_terminated
-from lakeforge.plans.common import PARSED_RECORDS_CTE, count_if, ratio, raw_records, read_table, records, stack
+from lakeforge.plans.common import PARSED_RECORDS_CTE, count_if, ratio, raw_records, read_table, records, stack, strip_ws
+from lakeforge.workspace import run_dir
 
 
 def _municipality_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,3 +251,41 @@ SELECT uf, COUNT(*) AS records, COUNT(*) FILTER (WHERE ind_trab_intermitente = 1
        (COUNT(*) FILTER (WHERE ind_trab_intermitente = 1)) / COUNT(*) AS intermittent_share
 FROM parsed WHERE uf IS NOT NULL GROUP BY uf
 """
+
+
+SUMMARY_LEVELS = {0: "uf_division", 1: "uf", 2: "division", 3: "total"}  # by GROUPING_ID(uf, division)
+
+
+def activity_state_cube(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Employment, turnover and pay by economic activity and state with all subtotals, written as a table.
+
+    Records are summed once, by state and division; the subtotals add up those few sums. ``level`` names what a row is
+    split by, so a group of records without a state or division is told from a subtotal.
+    """
+    out_dir = out_dir or run_dir(spark, "activity_state_cube")
+    pay = F.col("vl_remun_media_nom")
+    sums = (
+        records(spark, tables_dir)
+        .withColumn("division", F.nullif(F.left(strip_ws("cnae_2_0_classe"), F.lit(2)), F.lit("")))
+        .groupBy("uf", "division")
+        .agg(F.count("*").alias("records"), count_if(is_terminated()).alias("terminated"),
+             F.coalesce(F.sum("vl_remun_dezembro_nom"), F.lit(0.0)).alias("december_pay"),
+             F.sum(F.when(pay > 0, pay)).alias("pay"), count_if(pay > 0).alias("paid"))
+    )
+    level = F.element_at(F.create_map(*(F.lit(v) for item in SUMMARY_LEVELS.items() for v in item)), F.grouping_id().cast("int"))
+    cube = sums.cube("uf", "division").agg(
+        level.alias("level"), *(F.sum(c).alias(c) for c in ("records", "terminated", "december_pay", "pay", "paid")))
+    cube.where("records > 0").select(
+        "level", "uf", "division", "records", "terminated", "december_pay", ratio(F.col("pay"), F.col("paid")).alias("mean_pay")
+    ).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+ACTIVITY_STATE_CUBE_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+p AS (SELECT *, nullif(left(regexp_replace(cnae_2_0_classe, '^\\s+|\\s+$', '', 'g'), 2), '') AS division FROM parsed)
+SELECT CASE GROUPING_ID(uf, division) WHEN 0 THEN 'uf_division' WHEN 1 THEN 'uf' WHEN 2 THEN 'division' ELSE 'total' END AS level,
+       uf, division, COUNT(*) AS records, COUNT(*) FILTER (WHERE motivo_desligamento <> 0) AS terminated,
+       COALESCE(SUM(vl_remun_dezembro_nom), 0) AS december_pay, AVG(vl_remun_media_nom) FILTER (WHERE vl_remun_media_nom > 0) AS mean_pay
+FROM p GROUP BY CUBE (uf, division) HAVING COUNT(*) > 0
+"""

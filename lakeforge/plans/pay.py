@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakeforge.config import MONTHLY_PAY_COLUMNS, PAY_COLUMNS
 from lakeforge.functions.values import decimal_comma
 from lakeforge.operators.frequency import top_k
+from lakeforge.operators.regression import least_squares
 from lakeforge.plans.common import PARSED_RECORDS_CTE, count_if, ratio, raw_records, records, stack, strip_ws
 
 # Pay column of each month of the register's year: January..November, then December's nominal pay.
@@ -336,3 +337,19 @@ PAY_PARSE_FAILURE_REPORT_SQL = "\nUNION ALL\n".join(
     f"COUNT(*) FILTER (WHERE TRY_CAST(trim(replace({c}, ',', '.')) AS DOUBLE) = 0) AS zero FROM employment_raw"
     for c in PAY_COLUMNS
 )
+
+
+def wage_equation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the logarithm of mean monthly pay depends on sex, age, schooling, hours and state together.
+
+    One row per term with its coefficient and standard error: a coefficient is the difference in pay, in logarithms,
+    with all other terms held equal. States are compared with the one of the smallest code. Records without positive
+    pay, state, sex, age, schooling or hours are left out.
+    """
+    whole = {"age": "idade", "schooling": "escolaridade_apos_2005", "hours": "qtd_hora_contr"}
+    used = records(spark, tables_dir).where((F.col("vl_remun_media_nom") > 0) & F.col("sexo_trabalhador").isin(1, 2)).select(
+        "uf", F.log("vl_remun_media_nom").alias("log_pay"), (F.col("sexo_trabalhador") == 2).cast("int").alias("woman"),
+        *(F.col(column).alias(term) for term, column in whole.items())).dropna()
+    used = used.withColumn("age_squared", F.col("age") * F.col("age"))
+    found = least_squares(used, "log_pay", ["woman", "age", "age_squared", "schooling", "hours"], "uf")
+    return spark.createDataFrame(found, "term string, coefficient double, std_error double, rows bigint")

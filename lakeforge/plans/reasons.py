@@ -331,3 +331,32 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY terminated / records DESC, records DESC,
        occupation, records, terminated, terminated / records AS rate
 FROM c ORDER BY terminated / records DESC, records DESC, occupation LIMIT 10
 """
+
+
+def hire_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For the people hired in each month, how many are still employed at the end of that and every later month.
+
+    Records are counted once, by month of hiring and of leaving (13: stayed all year); the 78 rows follow from those
+    counts.
+    """
+    left = F.when((F.col("motivo_desligamento") == 0) | F.col("mes_desligamento").isNull(), 13).otherwise(F.col("mes_desligamento"))
+    counts = records(spark, tables_dir).where(F.col("mes_admissao").between(1, 12)).groupBy(
+        F.col("mes_admissao").alias("hired_month"), left.alias("left_month")).agg(F.count("*").alias("n"))
+    months = spark.range(1, 13).select(F.col("id").cast("int").alias("hired_month"))
+    months = months.select("hired_month", F.explode(F.sequence("hired_month", F.lit(12))).alias("month"))
+    return (
+        months.join(counts, "hired_month", "left").groupBy("hired_month", "month")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("hires"),
+             F.coalesce(F.sum(F.when(F.col("left_month") > F.col("month"), F.col("n"))), F.lit(0)).alias("remaining"))
+        .withColumn("retention", ratio(F.col("remaining"), F.col("hires")))
+    )
+
+
+HIRE_COHORT_RETENTION_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+m AS (SELECT h.range::INTEGER AS hired_month, m.range::INTEGER AS month FROM range(1, 13) h, range(1, 13) m WHERE m.range >= h.range)
+SELECT hired_month, month, COUNT(p.id_vinculo) AS hires,
+       COUNT(p.id_vinculo) FILTER (WHERE motivo_desligamento = 0 OR mes_desligamento IS NULL OR mes_desligamento > month) AS remaining,
+       remaining / nullif(hires, 0) AS retention
+FROM m LEFT JOIN parsed p ON p.mes_admissao = m.hired_month GROUP BY 1, 2
+"""

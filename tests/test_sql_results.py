@@ -57,6 +57,8 @@ CASES = [
     (records.publish_silver_records, records.PUBLISH_SILVER_RECORDS_SQL),
     (quality.header_name_map, quality.HEADER_NAME_MAP_SQL),
     (quality.header_drift_report, quality.HEADER_DRIFT_REPORT_SQL),
+    (geography.activity_state_cube, geography.ACTIVITY_STATE_CUBE_SQL),
+    (reasons.hire_cohort_retention, reasons.HIRE_COHORT_RETENTION_SQL),
     (records.correction_channel_profile, records.CORRECTION_CHANNEL_PROFILE_SQL),
 ]
 
