@@ -68,13 +68,13 @@ PAY_COLUMNS = (
 class IngestSpec:
     """What a bronze load does: where to read and write, which columns to convert and how to partition.
 
-    ``landing_dir`` and ``table_dir`` are URIs; the sample file pins the schema for the whole folder.
+    ``landing_dir`` (also a list of files) and ``table_dir`` are URIs; the sample file pins the schema for the whole folder.
     ``collapse`` picks the naming variant ("once" merges one level of doubled underscores, "none" keeps them);
     with "none", converted columns whose name only the "once" variant gives are converted under that name and
     appended after the partition keys. ``file_glob`` selects the data files of a folder that also holds others.
     """
 
-    landing_dir: str
+    landing_dir: str | list[str]
     table_dir: str
     sample_path: str
     dialect: Dialect = Dialect()

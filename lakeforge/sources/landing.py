@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeforge.config import Dialect
+from lakeforge.sources.sevenzip import members as sevenzip_members
 from lakeforge.workspace import run_dir
 
 # The archive decoders run inside Python workers; ship them by value so executors need no installed copy.
@@ -65,7 +66,7 @@ def _member_lines(name: str, stream, encoding: str):
 
 
 def _open_members(archive_name: str, data: bytes):
-    """Yield (member_name, binary stream) for every file member; zip and tar from the standard library."""
+    """Yield (member_name, binary stream) for every file member."""
     import io
     import tarfile
     import zipfile
@@ -83,13 +84,8 @@ def _open_members(archive_name: str, data: bytes):
                 if info.isfile():
                     yield info.name.rsplit("/", 1)[-1], tf.extractfile(info)
     elif lower.endswith(".7z"):
-        try:
-            import py7zr
-        except ImportError as err:
-            raise RuntimeError("7z archives need the optional py7zr package") from err
-        with py7zr.SevenZipFile(io.BytesIO(data)) as sz:
-            for name, member in sz.readall().items():
-                yield name.rsplit("/", 1)[-1], member
+        for name, member in sevenzip_members(io.BytesIO(data)):
+            yield name.rsplit("/", 1)[-1], member
     else:
         raise ValueError(f"unsupported archive type: {archive_name}")
 
@@ -189,6 +185,42 @@ def recompress_dataset(
         F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("seq")).alias("at"),
         "line",
     )
+    files = _write_text_parts(lines, dst, dialect, codec, rows_per_part)
+    stem = F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\.txt(\.[A-Za-z0-9]+)?$", "")
+    return files.select(stem.alias("file_stem"), "data_lines", "header")
+
+
+def unpack_archives(
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    suffix: str = ".7z",
+    dialect: Dialect = Dialect(),
+    codec: str = "gzip",
+    rows_per_part: int = 1_000_000,
+    member_suffixes: tuple[str, ...] = (".txt",),
+) -> DataFrame:
+    """Rewrite the text members of the archives in ``src`` as compressed text in ``dst``, as ``recompress_dataset`` does
+    with text files: verbatim lines, and each part begins with its own member's header.
+
+    Returns one row per member: archive_name, member_name, data_lines, header. Every archive is unpacked once, into a
+    working table. ``dst`` is replaced, so a rerun gives the same parts.
+    """
+    work = run_dir(spark, "unpack")
+    archive_lines(spark, src, suffix, dialect, member_suffixes).write.parquet(work)
+    # No file name holds a slash, so it keeps equally named members of different archives apart.
+    lines = spark.read.schema(ARCHIVE_LINE_SCHEMA).parquet(work).select(
+        F.concat_ws("/", "archive_name", "member_name").alias("path"),
+        F.struct(F.lit(0).cast("bigint").alias("block"), F.col("line_no").alias("seq")).alias("at"), "line")
+    files = _write_text_parts(lines, dst, dialect, codec, rows_per_part)
+    names = F.split("path", "/")
+    return files.select(names[0].alias("archive_name"), names[1].alias("member_name"), "data_lines", "header")
+
+
+def _write_text_parts(lines: DataFrame, dst: str, dialect: Dialect, codec: str, rows_per_part: int) -> DataFrame:
+    """Write ``lines`` (``path``, ``at``, ``line``) to ``dst``: one or more parts per path, each led by the path's first
+    line. Returns one row per path with its ``data_lines`` and ``header``."""
+    spark = lines.sparkSession
     summary_dir = run_dir(spark, "recompress")
     lines.groupBy("path").agg(
         F.min("at").alias("first"), F.min_by("line", "at").alias("header"), (F.count("*") - 1).alias("data_lines")
@@ -208,8 +240,7 @@ def recompress_dataset(
             F.lit(None).cast(body.schema["at"].dataType).alias("at"), F.col("header").alias("line"))
         out = heads.unionByName(body).repartitionById(int(parts), "part").sortWithinPartitions(F.asc_nulls_first("at"))
         write_lines(out.select("line"), dst, dialect, codec)
-    stem = F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\.txt(\.[A-Za-z0-9]+)?$", "")
-    return files.select(stem.alias("file_stem"), "data_lines", "header")
+    return files
 
 
 def write_lines(

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from lakeforge.config import IngestSpec
 from lakeforge.plans import ingest
 from lakeforge.sources.delimited import export_schema, import_schema, infer_schema
-from lakeforge.sources.landing import archive_lines, read_lines, recompress_dataset, scan_files
+from lakeforge.sources.landing import archive_lines, read_lines, recompress_dataset, scan_files, unpack_archives
+from lakeforge.sources.sevenzip import ArchiveWriter
 
 HEADER = "Id Vínculo;Município;Motivo Desligamento;Mês Desligamento;Vl Remun Média (SM);Vl Rem Março SC"
 ROWS = [
@@ -100,6 +101,26 @@ def test_archives_expand_in_parallel(spark, scratch):
     assert [r.line for r in tarred] == [UPPER, ROWS[2]]
 
 
+def test_archives_become_a_table(spark, scratch):
+    source = os.path.join(scratch, "delivery")
+    os.makedirs(source)
+    for name, members in {"a.7z": {"emp_norte_000.txt": (HEADER, ROWS[:2]), "note.md": ("x", ["y"])},
+                          "b.7z": {"emp_norte_000.txt": (UPPER, ROWS[2:]), "emp_sul_000.txt": (HEADER, [])}}.items():
+        with open(os.path.join(source, name), "wb") as fh, ArchiveWriter(fh) as archive:
+            for member, (header, rows) in members.items():
+                archive.start(member)
+                archive.write(("\n".join([header, *rows]) + "\n").encode("latin-1"))
+    write(os.path.join(source, "loose.txt"), HEADER + "\n" + ROWS[0] + "\n")
+    folders = [source, os.path.join(scratch, "raw"), os.path.join(scratch, "bronze")]
+    for _ in range(2):  # a rerun gives the same table
+        table = ingest.archives_to_bronze(spark, *folders, "made_up_delivery")
+        got = {(r.id_vinculo % 10, r.uf, r.vl_remun_media_sm) for r in table.collect()}
+        assert table.count() == 4 and got == {(1, 35, 1669.38), (2, 11, 12.5), (3, None, 1234.5), (4, None, None)}, got
+    summary = unpack_archives(spark, *folders[:2], rows_per_part=1).collect()
+    assert {(r.archive_name, r.member_name, r.data_lines, r.header) for r in summary} == {
+        ("a.7z", "emp_norte_000.txt", 2, HEADER), ("b.7z", "emp_norte_000.txt", 2, UPPER), ("b.7z", "emp_sul_000.txt", 0, HEADER)}
+
+
 def test_recompress_keeps_header_and_lines(spark, scratch):
     src = os.path.join(scratch, "plain")
     os.makedirs(src)
