@@ -8,7 +8,7 @@ labels of whole documents are enough to say which sentences offend.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Hashed features: each word, and its first 4, 5 and 6 bytes.
 FEATURES, BEGINNINGS = 1 << 18, (4, 5, 6)
-#: Labelled documents to learn from at most (on average), and features the model keeps at most.
-SAMPLE, CHOSEN = 24_000, 4_000
+#: Labelled documents to learn from at most (on average), and tasks that share them in each step of the training.
+SAMPLE, SLICES = 24_000, 16
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[10, 33, 46, 63]] = True  # line feed ! . ?
@@ -70,7 +70,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bags(chosen: np.ndarray):
-    """Per document the chosen features of its sentences (sentence number, slot) and its number of sentences."""
+    """Per document: its sentences without (``plain``) and with chosen features (``marked``), and those features as
+    pairs of a marked sentence's number and a slot."""
     slots = np.full(FEATURES, -1, np.int32)
     slots[chosen] = np.arange(len(chosen))
 
@@ -78,43 +79,56 @@ def _bags(chosen: np.ndarray):
         for batch in batches:
             for start, stop in arrays.chunks(batch.column("text")):
                 found, features, sentence = _features(batch.column("text")[start:stop])
-                first = np.append(sentence, sentence[-1:] + 1)[np.minimum(found.offsets, len(sentence))] \
-                    if len(sentence) else np.zeros(len(found.offsets), np.int64)
-                of = np.repeat(np.arange(stop - start), np.diff(found.offsets))
+                size = stop - start
+                of = np.repeat(np.arange(size), np.diff(found.offsets))
+                total = np.bincount(of[np.flatnonzero(np.diff(sentence, prepend=-1))], minlength=size)
                 rows, columns = np.nonzero(slots[features] >= 0)
-                ends = np.searchsorted(of[rows], np.arange(stop - start + 1)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32))) for values in
-                         (sentence[rows] - first[of[rows]], slots[features[rows, columns]])]
+                new = np.diff(sentence[rows], prepend=-1) != 0
+                marked = np.bincount(of[rows[new]], minlength=size)
+                number = np.cumsum(new) - 1 - (np.cumsum(marked) - marked)[of[rows]]
+                ends = np.searchsorted(of[rows], np.arange(size + 1)).astype(np.int32)
+                lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32)))
+                         for values in (number, slots[features[rows, columns]])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("toxic")[start:stop], pa.array(np.diff(first)), *lists],
-                    names=["toxic", "sentences", "sentence", "slot"])
+                    [batch.column("toxic")[start:stop], pa.array(total - marked), pa.array(marked), *lists],
+                    names=["toxic", "plain", "marked", "sentence", "slot"])
 
     return run
 
 
-def _fit(labels: np.ndarray, sentences: np.ndarray, of: np.ndarray, slots: np.ndarray, docs: np.ndarray,
-         start: np.ndarray, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and bias that maximise the noisy-or likelihood of the document labels, by Adam.
+def _slope(theta: np.ndarray):
+    """The slope of the documents' summed loss at weights and bias ``theta``: one row per task."""
 
-    ``of`` and ``slots`` are the features of the sentences that have any, ``docs`` those sentences' documents.
-    """
-    plain = sentences - np.bincount(docs, minlength=len(labels))
-    theta = np.append(start, -6.0)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(theta))
+        for batch in batches:
+            labels, plain, marked = (batch.column(c).to_numpy() for c in ("toxic", "plain", "marked"))
+            lengths, sentence, slots = (f(batch.column(c)).to_numpy() for f, c in (
+                (pc.list_value_length, "slot"), (pc.list_flatten, "sentence"), (pc.list_flatten, "slot")))
+            of = np.repeat(np.cumsum(marked) - marked, lengths) + sentence
+            docs = np.repeat(np.arange(len(labels)), marked)
+            scores = np.bincount(of, theta[slots], minlength=len(docs)) + theta[-1]
+            chance, base = np.exp(-np.logaddexp(0, -scores)), np.exp(-np.logaddexp(0, -theta[-1]))
+            # log of the chance that no sentence offends
+            quiet = -np.logaddexp(0, theta[-1]) * plain - np.bincount(docs, np.logaddexp(0, scores), minlength=len(labels))
+            toxic = np.maximum(-np.expm1(quiet), 1e-12)
+            pull = np.where(labels == 1, -np.exp(quiet) / toxic, 1.0)
+            per_sentence = pull[docs] * chance
+            total[:-1] += np.bincount(slots, per_sentence[of], minlength=len(theta) - 1)
+            total[-1] += per_sentence.sum() + (pull * plain).sum() * base
+        yield pa.RecordBatch.from_arrays([pa.array([total])], names=["slope"])
+
+    return run
+
+
+def _minimise(slope_at: Callable[[np.ndarray], np.ndarray], theta: np.ndarray, steps: int = 100) -> np.ndarray:
+    """The Adam method: every weight has its own pace, which suits words of very different frequency."""
     mean, spread = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        scores = np.bincount(of, theta[slots], minlength=len(docs)) + theta[-1]
-        chance, base = np.exp(-np.logaddexp(0, -scores)), np.exp(-np.logaddexp(0, -theta[-1]))
-        # log of the chance that no sentence offends
-        quiet = -np.logaddexp(0, theta[-1]) * plain - np.bincount(docs, np.logaddexp(0, scores), minlength=len(labels))
-        toxic = np.maximum(-np.expm1(quiet), 1e-12)
-        pull = np.where(labels == 1, np.exp(quiet) / toxic, -1.0)
-        per_sentence = pull[docs] * chance
-        slope = np.append(np.bincount(slots, per_sentence[of], minlength=len(start)),
-                          per_sentence.sum() + (pull * plain).sum() * base) / len(labels)
-        slope[:-1] -= 1e-5 * theta[:-1]
+        slope = slope_at(theta)
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
-        theta += 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    return theta[:-1], float(theta[-1])
+        theta = theta - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
+    return theta
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
@@ -139,20 +153,20 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     p, q = F.col("toxic") / sizes[1], F.col("clean") / sizes[0]
     both = (F.col("toxic") + F.col("clean")) / sum(sizes.values())
     apart = (p - q) / F.sqrt(both * (1 - both) * (1 / sizes[0] + 1 / sizes[1]) + 1e-12)
-    chosen = counts.withColumn("apart", apart).where("apart > 4").orderBy(
-        F.desc("apart"), "feature").limit(CHOSEN).select("feature").toPandas()
-    if chosen.empty:
+    chosen = counts.where(apart > 4).select("feature").orderBy("feature").toPandas()["feature"].to_numpy()
+    if not len(chosen):
         return ToxicityModel(np.zeros(FEATURES, np.float32), float(np.log(sizes[1] / sizes[0])))
-    bags = texts.mapInArrow(_bags(chosen["feature"].to_numpy()),
-                            "toxic int, sentences long, sentence array<int>, slot array<int>").toArrow()
-    labels, sentences = (bags.column(c).to_numpy() for c in ("toxic", "sentences"))
-    lengths, sentence, slots = (f(bags.column(c)).to_numpy().astype(np.int64) for f, c in (
-        (pc.list_value_length, "slot"), (pc.list_flatten, "sentence"), (pc.list_flatten, "slot")))
-    most = int(sentences.max()) + 1
-    keys, of = np.unique(np.repeat(np.arange(len(labels)), lengths) * most + sentence, return_inverse=True)
-    weights, bias = _fit(labels, sentences, of, slots, keys // most, np.ones(len(chosen)))
+    bags = saved(texts.mapInArrow(_bags(chosen), "toxic int, plain long, marked long, sentence array<int>, slot array<int>"),
+                 "toxicity-features").coalesce(SLICES)
+
+    def slope_at(theta: np.ndarray) -> np.ndarray:  # only weights and slopes travel, never features
+        found = sum(np.array(row.slope) for row in bags.mapInArrow(_slope(theta), "slope array<double>").collect())
+        return found / sum(sizes.values()) + 1e-5 * np.append(theta[:-1], 0)
+
+    theta = _minimise(slope_at, np.append(np.ones(len(chosen)), -6.0))
+    weights, bias = theta[:-1], float(theta[-1])
     full = np.zeros(FEATURES, np.float32)
-    full[chosen["feature"].to_numpy()] = weights
+    full[chosen] = weights
     return ToxicityModel(full, bias)
 
 
