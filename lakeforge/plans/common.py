@@ -44,6 +44,14 @@ def ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
+def age_band(age: Column) -> Column:
+    """1 to 7 for ages up to 17, 24, 29, 39, 49, 64 and over; 0 for NULL."""
+    band = F.when(age.isNull(), 0)
+    for number, oldest in enumerate((17, 24, 29, 39, 49, 64), start=1):
+        band = band.when(age <= oldest, number)
+    return band.otherwise(7)
+
+
 def stack(*entries: Column) -> Column:
     """Turn one wide row into several rows: each entry is a struct, all with the same fields."""
     return F.inline(F.array(*entries))

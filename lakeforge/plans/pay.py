@@ -14,7 +14,7 @@ from lakeforge.config import MONTHLY_PAY_COLUMNS, PAY_COLUMNS
 from lakeforge.functions.values import decimal_comma
 from lakeforge.operators.frequency import top_k
 from lakeforge.operators.regression import least_squares
-from lakeforge.plans.common import PARSED_RECORDS_CTE, count_if, ratio, raw_records, records, stack, strip_ws
+from lakeforge.plans.common import PARSED_RECORDS_CTE, age_band, count_if, ratio, raw_records, records, stack, strip_ws
 
 # Pay column of each month of the register's year: January..November, then December's nominal pay.
 MONTH_PAY_COLUMNS = MONTHLY_PAY_COLUMNS + ("vl_remun_dezembro_nom",)
@@ -353,3 +353,23 @@ def wage_equation(spark: SparkSession, tables_dir: str) -> DataFrame:
     used = used.withColumn("age_squared", F.col("age") * F.col("age"))
     found = least_squares(used, "log_pay", ["woman", "age", "age_squared", "schooling", "hours"], "uf")
     return spark.createDataFrame(found, "term string, coefficient double, std_error double, rows bigint")
+
+
+def age_pay_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean monthly pay per age band (0: unknown, 1 to 7: up to 17 .. 65 and over) and sex (1 male, 2 female); bands
+    without paid records have a row too."""
+    pay = F.col("vl_remun_media_nom")
+    means = records(spark, tables_dir).where(pay > 0).groupBy(age_band(F.col("idade")).alias("band"), F.col("sexo_trabalhador").alias("sex")).agg(
+        F.count("*").alias("paid_records"), F.avg(pay).alias("mean_pay"))
+    groups = spark.range(16).select((F.col("id") % 8).cast("int").alias("band"), (F.floor(F.col("id") / 8) + 1).cast("int").alias("sex"))
+    return groups.join(means, ["band", "sex"], "left").select("band", "sex", F.coalesce("paid_records", F.lit(0)).alias("paid_records"), "mean_pay")
+
+
+AGE_PAY_CURVE_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+b AS (SELECT CASE WHEN idade IS NULL THEN 0 WHEN idade <= 17 THEN 1 WHEN idade <= 24 THEN 2 WHEN idade <= 29 THEN 3 WHEN idade <= 39 THEN 4
+                  WHEN idade <= 49 THEN 5 WHEN idade <= 64 THEN 6 ELSE 7 END AS band, sexo_trabalhador AS sex, vl_remun_media_nom AS pay
+      FROM parsed WHERE vl_remun_media_nom > 0)
+SELECT g.band, s.sex, COUNT(pay) AS paid_records, AVG(pay) AS mean_pay
+FROM range(0, 8) AS g(band), range(1, 3) AS s(sex) LEFT JOIN b ON b.band = g.band AND b.sex = s.sex GROUP BY 1, 2
+"""

@@ -18,7 +18,7 @@ from lakeforge.operators.frequency import (
     top_k,
     value_counts,
 )
-from lakeforge.operators.records import is_terminated
+from lakeforge.operators.records import is_terminated, latest_declaration, parse_records
 from lakeforge.plans.common import PARSED_RECORDS_CTE, count_if, ratio, read_table, records, stack, strip_ws
 
 REASON = "motivo_desligamento"
@@ -360,3 +360,47 @@ SELECT hired_month, month, COUNT(p.id_vinculo) AS hires,
        remaining / nullif(hires, 0) AS retention
 FROM m LEFT JOIN parsed p ON p.mes_admissao = m.hired_month GROUP BY 1, 2
 """
+
+
+def employment_duration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long employment relationships last, by sex: the Kaplan-Meier estimate by month of tenure.
+
+    Relationships still running count as lasting at least their tenure, and those hired before the year are only at
+    risk from the tenure at which the year began, as earlier ends were not recorded. Of each record the latest
+    declaration counts. Records are counted by the months at which they enter and leave; the curve, one row per sex and
+    month with an end, follows from those counts.
+    """
+    fields = ["source_file", "motivo_desligamento", "mes_desligamento", "mes_admissao", "sexo_trabalhador", "tempo_emprego"]
+    latest = latest_declaration(read_table(spark, tables_dir, "employment_raw"), read_table(spark, tables_dir, "landing_files"), keep=fields)
+    ended, hired = F.col("motivo_desligamento") != 0, F.col("mes_admissao")
+    seen = parse_records(latest).select(
+        F.col("sexo_trabalhador").alias("sex"), F.floor("tenure").cast("bigint").alias("month"), ended.alias("ended"), hired.alias("hired"),
+        F.when(ended, F.col("mes_desligamento")).otherwise(F.when(~ended, 12)).alias("last")).dropna()
+    seen = seen.where("sex IN (1, 2) AND month >= 0 AND hired BETWEEN 0 AND 12")
+    start = F.when(F.col("hired") == 0, F.greatest(F.lit(0), F.col("month") - F.col("last"))).otherwise(0).cast("bigint")
+    counts = seen.groupBy("sex", start.alias("start"), "month").agg(F.count("*").alias("n"), count_if(F.col("ended")).alias("ended"))
+    changes = counts.select("sex", stack(
+        F.struct(F.col("start").alias("month"), F.col("n").alias("change"), F.lit(0).cast("bigint").alias("ended")),
+        F.struct(F.col("month"), F.lit(0).cast("bigint").alias("change"), F.col("ended")),
+        F.struct((F.col("month") + 1).alias("month"), (-F.col("n")).alias("change"), F.lit(0).cast("bigint").alias("ended"))))
+    by_month = Window.partitionBy("sex").orderBy("month")  # a row per month of tenure, not per record
+    curve = changes.groupBy("sex", "month").agg(F.sum("change").alias("change"), F.sum("ended").alias("ended"))
+    curve = curve.withColumn("at_risk", F.sum("change").over(by_month)).where("ended > 0")
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_month)
+    return curve.select("sex", "month", "at_risk", "ended", survival.alias("survival"))
+
+
+EMPLOYMENT_DURATION_CURVE_SQL = f"""
+WITH latest AS (
+  SELECT r.* FROM employment_raw r LEFT JOIN landing_files f ON r.source_file = f.file_path
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY r.id_vinculo ORDER BY f.landed_at DESC NULLS LAST, r.line_no DESC, source_file DESC) = 1),
+{PARSED_RECORDS_CTE.replace("FROM employment_raw", "FROM latest")},
+p AS (SELECT sexo_trabalhador AS sex, floor(tenure)::BIGINT AS tenure, motivo_desligamento <> 0 AS ended, mes_admissao AS hired,
+             CASE WHEN motivo_desligamento <> 0 THEN mes_desligamento ELSE 12 END AS last
+      FROM parsed WHERE motivo_desligamento IS NOT NULL AND sexo_trabalhador IN (1, 2) AND mes_admissao BETWEEN 0 AND 12 AND floor(tenure) >= 0),
+q AS (SELECT *, CASE WHEN hired = 0 THEN greatest(0, tenure - last) ELSE 0 END AS start FROM p WHERE last IS NOT NULL),
+e AS (SELECT sex, tenure AS month, COUNT(*) AS ended FROM q WHERE ended GROUP BY 1, 2),
+r AS (SELECT e.sex, e.month, e.ended, COUNT(*) AS at_risk FROM e JOIN q ON q.sex = e.sex AND e.month BETWEEN q.start AND q.tenure GROUP BY ALL)
+SELECT sex, month, at_risk, ended, (SELECT product(1 - b.ended / b.at_risk) FROM r b WHERE b.sex = r.sex AND b.month <= r.month) AS survival
+FROM r
+"""

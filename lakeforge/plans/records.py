@@ -6,9 +6,13 @@ checkpoint folder (``lakeforge.workspace``).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.config import MONTHLY_PAY_COLUMNS
 from lakeforge.operators.corrections import apply_corrections, orphan_corrections as find_orphans, resolve_corrections
 from lakeforge.functions.values import utc_date
 from lakeforge.operators.frequency import preview
@@ -20,7 +24,7 @@ from lakeforge.operators.records import (
     parse_records,
 )
 from lakeforge.operators.tables import register_table, write_partitioned
-from lakeforge.plans.common import ratio, raw_records, read_table, strip_ws
+from lakeforge.plans.common import PARSED_RECORDS_CTE, ratio, raw_records, read_table, strip_ws
 from lakeforge.workspace import run_dir
 
 # Raw text columns behind RECORD_VIEW (uf derives from municipio).
@@ -257,20 +261,23 @@ SELECT record_id, "column", correction_id, new_value, submitted_at, superseded F
 _MERGED_FIELDS = ("motivo_desligamento", "mes_desligamento", "municipio", "vl_remun_dezembro_nom",
                   "vl_remun_media_nom", "vinculo_ativo_31_12", "idade")
 
-_FIXES_SQL = (
-    "fixes AS (SELECT record_id, "
-    + ", ".join(
-        f"BOOL_OR(\"column\" = '{c}') AS has_{c}, ANY_VALUE(new_value) FILTER (WHERE \"column\" = '{c}') AS new_{c}"
-        for c in _MERGED_FIELDS
+
+def _fixes_sql(fields=_MERGED_FIELDS) -> str:
+    return (
+        "fixes AS (SELECT record_id, "
+        + ", ".join(
+            f"BOOL_OR(\"column\" = '{c}') AS has_{c}, ANY_VALUE(new_value) FILTER (WHERE \"column\" = '{c}') AS new_{c}"
+            for c in fields
+        )
+        + f" FROM ({CORRECTIONS_LATEST_PER_FIELD_SQL}) GROUP BY record_id)"
     )
-    + f" FROM ({CORRECTIONS_LATEST_PER_FIELD_SQL}) GROUP BY record_id)"
-)
 
 
-def _merged_sql(source: str) -> str:
-    fields = ", ".join(
-        f"CASE WHEN f.has_{c} THEN f.new_{c} ELSE s.{c} END AS {c}" for c in _MERGED_FIELDS
-    )
+_FIXES_SQL = _fixes_sql()
+
+
+def _merged_sql(source: str, fields=_MERGED_FIELDS) -> str:
+    fields = ", ".join(f"CASE WHEN f.has_{c} THEN f.new_{c} ELSE s.{c} END AS {c}" for c in fields)
     return f"merged AS (SELECT s.id_vinculo, {fields} FROM {source} s LEFT JOIN fixes f ON s.id_vinculo = f.record_id)"
 
 
@@ -297,6 +304,55 @@ SELECT id_vinculo, motivo_desligamento, mes_desligamento, municipio, uf, vl_remu
 FROM (SELECT {_PARSED_VIEW_SQL} FROM merged)
 """
 
+_PAY_BY_MONTH = (*MONTHLY_PAY_COLUMNS, "vl_remun_dezembro_nom")  # January to December
+
+
+def contradictory_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Records whose fields contradict each other after all corrections, one row per record and broken ``rule``.
+
+    The latest declaration of each record is judged. Only the fields that the rules read travel through the choice of
+    declaration and the corrections. A missing value breaks a rule only where the rule asks for it.
+    """
+    out_dir = out_dir or run_dir(spark, "contradictory_records")
+    fields = ["motivo_desligamento", "mes_desligamento", "mes_admissao", "vinculo_ativo_31_12", *_PAY_BY_MONTH]
+    latest = latest_declaration(raw_records(spark, tables_dir), read_table(spark, tables_dir, "landing_files"),
+                                keep=["source_file", *fields])
+    winners = resolve_corrections(read_table(spark, tables_dir, "employment_corrections"), fields)
+    current = parse_records(apply_corrections(latest.drop("source_file", "line_no"), winners))
+    reason, left, hired, active = (F.col(c) for c in fields[:4])
+    outside = [(F.col(pay) > 0) & (F.coalesce(hired > month, F.lit(False)) | F.coalesce(left < month, F.lit(False)))
+               for month, pay in enumerate(_PAY_BY_MONTH, start=1)]
+    rules = {
+        "active_but_ended": (reason != 0) & (active == 1),
+        "inactive_but_not_ended": (reason == 0) & (active == 0),
+        "ended_without_month": (reason != 0) & left.isNull(),
+        "month_without_end": (reason == 0) & left.isNotNull(),
+        "ended_before_hired": left < hired,
+        "paid_outside_employment": reduce(or_, (F.coalesce(broken, F.lit(False)) for broken in outside)),
+    }
+    broken = F.array_compact(F.array(*(F.when(condition, F.lit(rule)) for rule, condition in rules.items())))
+    current.select("id_vinculo", F.explode(broken).alias("rule")).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+_RULE_FIELDS = [c for c in _CONTENT_SQL.split(", ") if c != "id_vinculo"]
+
+CONTRADICTORY_RECORDS_SQL = f"""
+WITH {_fixes_sql(_RULE_FIELDS)},
+latest AS (
+  SELECT r.* FROM employment_raw r LEFT JOIN landing_files f ON r.source_file = f.file_path
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY r.id_vinculo ORDER BY f.landed_at DESC NULLS LAST, r.line_no DESC, source_file DESC) = 1),
+{_merged_sql("latest", _RULE_FIELDS)},
+{PARSED_RECORDS_CTE.replace("FROM employment_raw", "FROM merged")}
+SELECT id_vinculo, 'active_but_ended' AS rule FROM parsed WHERE motivo_desligamento <> 0 AND vinculo_ativo_31_12 = 1
+UNION ALL SELECT id_vinculo, 'inactive_but_not_ended' FROM parsed WHERE motivo_desligamento = 0 AND vinculo_ativo_31_12 = 0
+UNION ALL SELECT id_vinculo, 'ended_without_month' FROM parsed WHERE motivo_desligamento <> 0 AND mes_desligamento IS NULL
+UNION ALL SELECT id_vinculo, 'month_without_end' FROM parsed WHERE motivo_desligamento = 0 AND mes_desligamento IS NOT NULL
+UNION ALL SELECT id_vinculo, 'ended_before_hired' FROM parsed WHERE mes_desligamento < mes_admissao
+UNION ALL SELECT id_vinculo, 'paid_outside_employment' FROM parsed
+WHERE {" OR ".join(f"({pay} > 0 AND ({m} < mes_admissao OR {m} > mes_desligamento))" for m, pay in enumerate(_PAY_BY_MONTH, start=1))}
+"""
+
 CORRECTION_CHANNEL_PROFILE_SQL = f"""
 WITH w AS (SELECT correction_id FROM ({CORRECTIONS_LATEST_PER_FIELD_SQL})),
 per AS (SELECT correction_id, channel, submitted_at, COUNT(*) AS copies FROM employment_corrections GROUP BY ALL)

@@ -58,6 +58,9 @@ CASES = [
     (quality.header_name_map, quality.HEADER_NAME_MAP_SQL),
     (quality.header_drift_report, quality.HEADER_DRIFT_REPORT_SQL),
     (geography.activity_state_cube, geography.ACTIVITY_STATE_CUBE_SQL),
+    (reasons.employment_duration_curve, reasons.EMPLOYMENT_DURATION_CURVE_SQL),
+    (pay.age_pay_curve, pay.AGE_PAY_CURVE_SQL),
+    (records.contradictory_records, records.CONTRADICTORY_RECORDS_SQL),
     (reasons.hire_cohort_retention, reasons.HIRE_COHORT_RETENTION_SQL),
     (records.correction_channel_profile, records.CORRECTION_CHANNEL_PROFILE_SQL),
 ]
