@@ -1,9 +1,10 @@
 """Finding licence notices in texts, and naming the licence's family.
 
 A logistic regression over word n-grams is trained on notices written out from templates and on the licences' own
-texts with the file headers they ask for, against ordinary paragraphs of the corpus as the unknown class. A threshold calibrated on paragraphs it was not trained on keeps the
-unknown ones out, and a comparison with the family's own templates confirms each prediction. Everything runs as
-built-in functions and Spark ML stages, without Python on the executors.
+texts with the file headers they ask for, against ordinary paragraphs of the corpus as the unknown class. A comparison
+with the family's own templates confirms each prediction, and a threshold calibrated on all paragraphs that no template
+confirms keeps the unknown ones out. Everything runs as built-in functions and Spark ML stages, without Python on the
+executors.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ PHRASES = ["Licensed under {}.", "Licensed under the {}.", "Released under the {
 NO_NOTICES = ["Licensed under the terms of our agreement.", "The driver showed a license to the officer.",
               "This work is under way.", "Released under pressure.", "All rights reserved.", "See the map for details.",
               "The public library is open.", "Version 2.0 is out.", "The general public is invited."]
-#: Paragraphs of the corpus to learn the unknown class from, and as many to calibrate on, at most.
+#: Paragraphs of the corpus to learn the unknown class from, at most.
 SAMPLE = 5_000
 #: Least share of a template's words that a notice must have, and of word pairs that it must share with a licence's text.
 CONFIRMED = 0.8
@@ -104,19 +105,18 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), lines).where(F.trim("text") != "")
 
 
-def train(docs: DataFrame) -> tuple[PipelineModel, list[str], float]:
-    """The fitted classifier, its families by class number, and the least probability that counts as known.
+def train(docs: DataFrame) -> tuple[PipelineModel, list[str]]:
+    """The fitted classifier and its families by class number.
 
-    The threshold is the highest probability of being a notice that 99.9 % of ``SAMPLE`` unseen paragraphs stay
-    below, at least one half. Paragraphs that hold a word for licence are not taken as examples of unknown ones.
+    Examples of unknown paragraphs are at most ``SAMPLE`` lines without words for licence, chosen by a hash of document
+    and line, so the model does not depend on how the files are laid out.
     """
     spark = docs.sparkSession
     families = [UNKNOWN, *NAMES]
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1000)) < 50
     plain = paragraphs(docs.where(share)).where(~F.lower("text").rlike(LICENCE_WORDS))
-    plain = saved(plain.limit(2 * SAMPLE), "licence-sample")
-    half = F.pmod(F.xxhash64("text"), F.lit(2))
-    known = _templates(spark).unionByName(plain.where(half == 0).select("text", F.lit(UNKNOWN).alias("family")))
+    plain = plain.orderBy(F.xxhash64("doc_id", "line"), "text").limit(SAMPLE)
+    known = _templates(spark).unionByName(plain.select("text", F.lit(UNKNOWN).alias("family")))
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
     stages = [
         RegexTokenizer(inputCol="text", outputCol="single", pattern=_WORD),
@@ -126,31 +126,32 @@ def train(docs: DataFrame) -> tuple[PipelineModel, list[str], float]:
         LogisticRegression(labelCol="label", regParam=1e-4, maxIter=60, family="multinomial"),
     ]
     labelled = saved(known.withColumn("label", number.cast("double")), "licence-examples")
-    model = Pipeline(stages=stages).fit(labelled.coalesce(2))  # a few thousand rows: many small steps, few tasks
-    unseen = model.transform(plain.where(half == 1)).select((1 - vector_to_array("probability")[0]).alias("p"))
-    highest = unseen.agg(F.percentile_approx("p", 0.999, 10_000)).first()[0]
-    return model, families, max(0.5, highest or 0.0)
+    return Pipeline(stages=stages).fit(labelled.coalesce(2)), families  # a few thousand rows: many small steps, few tasks
 
 
 def find_notices(docs: DataFrame) -> DataFrame:
     """Licence notices in ``docs``: ``doc_id``, ``line`` (from 0), ``family``, ``probability`` (of being a notice) and
     ``notice`` (the line).
 
-    A line counts if the classifier puts it above the calibrated threshold and it has at least 80 % of the words of
-    one of the family's names. It also counts if the classifier holds it for a notice at all and it is part of the
-    family's licence texts: it and one of their paragraphs share 80 % of the word pairs of the shorter one. So the
-    lines of a wrapped licence text are notices. Null and empty texts have no notices; rows that repeat a document repeat its notices.
+    A line counts if the classifier puts it above the calibrated threshold and it has at least 80 % of the words of one
+    of the family's names. It also counts if the classifier holds it for a notice at all and it is part of the family's
+    licence texts: it and one of their paragraphs share 80 % of the word pairs of the shorter one. So the lines of a
+    wrapped licence text are notices. The threshold is the probability that 99.9 % of all lines without either
+    confirmation stay below, at least one half. Null and empty texts have no notices; rows that repeat a document repeat
+    its notices.
     """
-    model, families, least = train(docs)
+    model, families = train(docs)
     p = vector_to_array("probability")
     names = F.create_map(*[
         x for family, known in NAMES.items()
         for x in (F.lit(family), F.array(*[F.array(*map(F.lit, sorted(_plain_words(n)))) for n in known]))])
-    found = model.transform(paragraphs(docs)).select(
+    scored = model.transform(paragraphs(docs)).select(
         "doc_id", "line", F.col("text").alias("notice"), (1 - p[0]).alias("probability"),
         F.element_at(F.array(*map(F.lit, families)), F.array_position(
             F.slice(p, 2, len(families)), F.array_max(F.slice(p, 2, len(families)))).cast("int") + 1).alias("family"),
-    ).where(F.col("probability") >= 0.5)
+    )
+    # Only lines held for notices are compared with the templates, so only these keep their text.
+    scored = saved(scored.withColumn("notice", F.when(F.col("probability") >= 0.5, F.col("notice"))), "licence-lines")
     own = _words(F.col("notice"))
     confirmed = F.exists(F.element_at(names, F.col("family")),
                          lambda name: F.size(F.array_intersect(own, name)) >= CONFIRMED * F.size(name))
@@ -164,8 +165,12 @@ def find_notices(docs: DataFrame) -> DataFrame:
     likely = hits >= CONFIRMED * F.least(F.size(pairs), F.lit(LEAST_PARAGRAPH))
     quoted = (F.size(pairs) >= LEAST_LINE) & likely & F.exists(known, lambda text: F.size(F.array_intersect(
         pairs, text)) >= CONFIRMED * F.least(F.size(pairs), F.size(text)))
-    named = (F.col("probability") >= least) & confirmed
-    return found.where(named | F.coalesce(quoted, F.lit(False))).select("doc_id", "line", "family", "probability", "notice")
+    proof = F.when(quoted, "text").when(confirmed, "name").alias("proof")
+    found = saved(scored.where("notice IS NOT NULL").select("*", proof), "licence-proofs")
+    others = scored.where("notice IS NULL").select("probability").unionByName(found.where("proof IS NULL").select("probability"))
+    least = others.agg(F.percentile_approx("probability", 0.999, 10_000)).first()[0] or 0.0
+    return found.where((F.col("proof") == "text") | ((F.col("proof") == "name") & (F.col("probability") >= least))).select(
+        "doc_id", "line", "family", "probability", "notice")
 
 
 def _plain_words(name: str) -> set[str]:

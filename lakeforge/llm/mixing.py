@@ -40,8 +40,8 @@ def target_sizes(sizes: dict[str | None, int], weights: Sequence[float], most_ep
 
 def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_epochs: int = MOST_EPOCHS,
             seed: int = 1, keep: Sequence[str] = ()) -> DataFrame:
-    """Per document: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (its source's words in the
-    mix) and ``taken`` (words the mix takes from it, repeats counted).
+    """Per document: ``doc_id``, ``size`` (words), ``source_size``, ``target`` (its source's words in the mix), ``taken``
+    (words the mix takes from it, repeats counted) and ``source``.
 
     The words taken from a source add up to its target, rounded; the document at the cut is taken in part. Null
     texts have size 0; a null source is a source of its own, last in order. Repeated rows count as often as they
@@ -74,7 +74,7 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_epochs: in
     rest = F.round("target").cast("long") - whole * F.col("source_size")
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest - (F.col("reached") - F.col("size"))))
     return placed.select(
-        "doc_id", "source", "size", "source_size", "target", (whole * F.col("size") + part).cast("long").alias("taken"),
+        "doc_id", "size", "source_size", "target", (whole * F.col("size") + part).cast("long").alias("taken"), "source",
         *keep,
     )
 
