@@ -8,6 +8,7 @@ from lakeforge.operators.frequency import (
     global_row_number,
     nth_most_frequent,
     query_view,
+    row_count,
     value_counts,
 )
 
@@ -17,6 +18,10 @@ def frame(spark, spec):
     return spark.createDataFrame([(v,) for v in values], "motivo_desligamento int")
 
 
+def test_row_count_includes_nulls_and_repeats(spark):
+    assert row_count(frame(spark, [(0, 5), (None, 2)])) == 7 and row_count(frame(spark, []).limit(0)) == 0
+
+
 CASES = [
     ([(0, 5), (11, 3), (12, 2)], (2, 11, 3), (2, 11, 3)),
     ([(0, 5), (11, 3), (None, 1)], (2, 11, 3), (2, 11, 3)),
