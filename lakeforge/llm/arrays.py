@@ -267,6 +267,46 @@ def similar_pairs(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray,
     return (both > 0) & (100 * both >= percent * (size_a[:, None] + size_b[None, :] - both))
 
 
+def close_pairs(sets: tuple[np.ndarray, np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """For pairs of sets, given by number: whether their Jaccard similarity is at least ``percent`` / 100.
+
+    Each set marks one of 512 bits per element. Bits that differ between two sets each stand for an element that only one
+    of them has, so most unlike pairs are told apart without comparing elements."""
+    values, offsets = sets
+    own = [distinct(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+    sizes = np.array([len(s) for s in own], np.int64)
+    marks = np.zeros((len(own), 512), bool)
+    marks[np.repeat(np.arange(len(own)), np.diff(offsets)), (values & np.uint64(511)).astype(np.int64)] = True
+    bits = np.packbits(marks, axis=1).view(np.uint64)
+    close = np.zeros(len(left), bool)
+    for start in range(0, len(left), 65536):
+        i, j = left[start : start + 65536], right[start : start + 65536]
+        differ = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
+        total = sizes[i] + sizes[j]
+        apart = np.maximum(differ, np.abs(sizes[i] - sizes[j]))
+        for k in np.flatnonzero((total > 0) & (100 * (total - apart) >= percent * (total + apart))).tolist():
+            union = len(distinct(np.concatenate([own[i[k]], own[j[k]]])))
+            both = int(total[k]) - union
+            close[start + k] = both > 0 and 100 * both >= percent * union
+    return close
+
+
+def least_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes that links ``a``, ``b`` connect with a smaller one, and the smallest each reaches."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    i, j = ends[: len(a)], ends[len(a) :]
+    least = np.arange(len(nodes))
+    while True:
+        low = np.minimum(least[i], least[j])
+        after = least.copy()
+        np.minimum.at(after, i, low)
+        np.minimum.at(after, j, low)
+        if (after == least).all():
+            linked = least < np.arange(len(nodes))
+            return nodes[linked], nodes[least[linked]]
+        least = after
+
+
 def reachable(close: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nodes of a table of links (``close``, rows ``left``, columns ``right``) that reach a smaller node, and the
     smallest each reaches: as connected as the links themselves, but at most one pair per node."""

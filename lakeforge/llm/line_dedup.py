@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm import arrays
-from lakeforge.llm.links import connected_components, link_candidates, texts_of
+from lakeforge.llm.links import connected_components, link_members, shared_buckets
 from lakeforge.llm.tables import broadcast_if_small, saved
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,24 +46,26 @@ def _line_sets(marked: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([small, large])[np.repeat(begins - ends[:-1], counts) + np.arange(ends[-1])], ends
 
 
-def _kinds(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the short and of the long lines."""
-    values, ends = arrays.shingles(*arrays.characters(lines), LONG[0])
-    counts = np.diff(ends)
-    for i in np.flatnonzero(counts > LEAST_LONG):
-        counts[i] = len(arrays.distinct(values[ends[i] : ends[i + 1]]))
-    return np.flatnonzero(counts <= MOST_SHORT), np.flatnonzero(counts > LEAST_LONG)
-
-
-def _buckets(lines: pa.Array, at: np.ndarray, kind: tuple[int, int, int]) -> pa.Array:
-    """Band keys of the lines at some positions; the other lines have none."""
-    size, bands, rows = kind
-    sets = arrays.shingles(*arrays.characters(lines.take(pa.array(at))), size)
-    keys = arrays.band_keys(arrays.minhash(*sets, bands * rows), bands, rows)
-    counts = np.zeros(len(lines), np.int32)
-    counts[at] = bands
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)),
-                                    pa.array(np.ascontiguousarray(keys).reshape(-1)))
+def _signed(lines: pa.Array, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Buckets and nodes of some lines, first as short, then as long ones. A line's node is even where it counts as short
+    and odd where it counts as long."""
+    counts = pc.utf8_length(lines).to_numpy() - LONG[0] + 1
+    large = np.flatnonzero(counts > LEAST_LONG)
+    values, ends = arrays.shingles(*arrays.characters(lines.take(pa.array(large))), LONG[0])
+    # Different shingles, counted by the bits they mark; where these leave it open, one by one.
+    marks = np.zeros((len(large), 2048), bool)
+    marks[np.repeat(np.arange(len(large)), np.diff(ends)), (values & np.uint64(2047)).astype(np.int64)] = True
+    different = marks.sum(axis=1)
+    for i in np.flatnonzero(different <= MOST_SHORT):
+        different[i] = len(arrays.distinct(values[ends[i] : ends[i + 1]]))
+    counts[large] = different
+    short, long = np.flatnonzero(counts <= MOST_SHORT), different > LEAST_LONG
+    small = arrays.shingles(*arrays.characters(lines.take(pa.array(short))), SHORT[0])
+    inside = np.repeat(long, np.diff(ends))
+    big = values[inside], np.concatenate([[0], np.cumsum(np.diff(ends)[long])])
+    for sets, own, (_, bands, rows) in ((small, nodes[short], SHORT), (big, nodes[large[long]] + 1, LONG)):
+        keys = arrays.band_keys(arrays.minhash(*sets, bands * rows), bands, rows)
+        yield keys.reshape(-1), np.repeat(own, bands)
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
@@ -81,25 +83,28 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarra
     return of[keep], number[keep], lines, nodes & ~1
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for start, stop in arrays.chunks(batch.column("text")):
+        _, _, lines, nodes = _lines(batch.column("text")[start:stop])
+        nodes, at = np.unique(nodes, return_index=True)
+        yield from _signed(lines.take(pa.array(at)), nodes)
+
+
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in arrays.chunks(batch.column("text")):
-            of, number, lines, nodes = _lines(batch.column("text")[start:stop])
-            short, long = _kinds(lines)
+            of, number, _, nodes = _lines(batch.column("text")[start:stop])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[start:stop].take(pa.array(of)), pa.array(number.astype(np.int32)),
-                 pa.array(nodes), _buckets(lines, short, SHORT), _buckets(lines, long, LONG)],
-                names=["doc_id", "line", "node", "short", "long"],
-            )
+                [batch.column("doc_id")[start:stop].take(pa.array(of)), pa.array(number.astype(np.int32)), pa.array(nodes)],
+                names=["doc_id", "line", "node"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in arrays.chunks(batch.column("text")):
             _, _, lines, nodes = _lines(batch.column("text")[start:stop])
-            for mark, at in zip("SL", _kinds(lines)):
-                marked = pc.binary_join_element_wise(mark, lines.take(pa.array(at)), "")
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[at] + (mark == "L")), marked], names=["node", "text"])
+            nodes, at = np.unique(nodes, return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), lines.take(pa.array(at))], names=["line", "text"])
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -112,16 +117,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``doc_id`` take no part; rows that repeat a ``doc_id`` count as one document.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    lines = saved(docs.mapInArrow(_sign, "doc_id long, line int, node long, short array<long>, long array<long>"),
-                  "line-signatures")
+    lines = saved(docs.mapInArrow(_number, "doc_id long, line int, node long"), "line-numbers")
 
     def texts(nodes: DataFrame) -> DataFrame:
-        return texts_of(nodes, docs.mapInArrow(_texts, "node long, text string"), "line-nodes")
+        wanted = saved(nodes.distinct().withColumn("line", F.col("node") - F.pmod("node", F.lit(2))), "line-nodes")
+        mark = F.when(F.col("node") == F.col("line"), "S").otherwise("L")
+        found = docs.mapInArrow(_texts, "line long, text string").join(broadcast_if_small(wanted, 16), "line")
+        return found.dropDuplicates(["node"]).select("node", F.concat(mark, "text").alias("text"))
 
-    # A line's node is even where it counts as short and odd where it counts as long.
-    keyed = lines.select(F.explode("short").alias("bucket"), "node").unionByName(
-        lines.select(F.explode("long").alias("bucket"), (F.col("node") + 1).alias("node")))
-    linked = link_candidates(keyed, texts, _line_sets, percent, "line-links")
+    linked = link_members(shared_buckets(docs, _sign, "line-buckets"), texts, _line_sets, percent, "line-links")
     even = [(F.col(c) - F.pmod(F.col(c), F.lit(2))).alias(to) for c, to in (("node", "a"), ("component", "b"))]
     joined = connected_components(linked.select(*even), "line-groups-linked")
     placed = lines.select("doc_id", "line", "node").join(broadcast_if_small(joined, 24), "node", "left").select(
@@ -134,11 +138,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text`` (see ``repeated_lines``), plus ``removed_lines``, their
-    numbers from 0. All rows stay, a text that had only repeated lines as an empty one; null texts stay null."""
+    numbers from 0; a column of that name in ``docs`` is replaced. All rows stay, a text that had only repeated lines as an
+    empty one; null texts stay null."""
     extra = saved(repeated_lines(docs, percent), "line-removals").select(
         F.col("doc_id").alias("__doc"), F.col("lines").alias("__lines"))
     rest = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("__lines", i))
-    return docs.join(broadcast_if_small(extra, 200), docs["doc_id"] == F.col("__doc"), "left").select(
+    return docs.join(extra, docs["doc_id"] == F.col("__doc"), "left").select(
         *[F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")).alias("text")
           if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"],
         F.coalesce("__lines", F.array().cast("array<int>")).alias("removed_lines"),
