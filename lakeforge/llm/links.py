@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.llm import arrays
-from lakeforge.llm.tables import broadcast_if_small, saved
+from lakeforge.llm.tables import Versions, broadcast_if_small, saved
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,9 +40,9 @@ def connected_components(edges: DataFrame, job: str = "components") -> DataFrame
     to its component's smallest node. A hub with many neighbours is only ever a partial minimum and a join that
     Spark can split. Nulls and self-links are dropped.
     """
-    edges = saved(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), job
-    )
+    versions = Versions(job)
+    edges = versions.save(
+        edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         roots = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("root"))
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame, job: str = "components") -> DataFrame
         larger = larger.where("u <> v").distinct()
         roots = larger.groupBy("u").agg(F.min("v").alias("root"))
         smaller = larger.join(roots, "u").where("v <> root").select(F.col("v").alias("u"), F.col("root").alias("v"))
-        after = saved(smaller.unionByName(roots.select("u", F.col("root").alias("v"))).distinct(), job)
+        after = versions.save(smaller.unionByName(roots.select("u", F.col("root").alias("v"))).distinct())
         # Finished when no node is both a child and a parent and every child has one parent.
         chained = after.join(after.select(F.col("u").alias("v")), "v", "left_semi").limit(1).count()
         if not chained and after.count() == after.select("u").distinct().count():

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm import arrays
-from lakeforge.llm.links import link_candidates, texts_of
+from lakeforge.llm.links import link_members, shared_buckets, texts_of
 from lakeforge.llm.tables import broadcast_if_small, saved
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,21 +68,29 @@ def _runs(found: arrays.Words, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarr
             np.arange(len(firsts) + 1) * PARAGRAPH)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Buckets of the different paragraphs of some documents, and the paragraphs' nodes."""
+    for start, stop in arrays.chunks(batch.column("text")):
+        found, firsts, _ = _paragraphs(batch.column("text")[start:stop])
+        if len(firsts):
+            nodes, at = np.unique(_nodes(found, firsts), return_index=True)
+            minima = arrays.minhash(*arrays.shingles(*_runs(found, firsts[at]), SHINGLE), BANDS * ROWS)
+            yield arrays.band_keys(minima, BANDS, ROWS).reshape(-1), np.repeat(nodes, BANDS)
+
+
+def _nodes(found: arrays.Words, firsts: np.ndarray) -> np.ndarray:
+    return arrays.shingles(*_runs(found, firsts), PARAGRAPH)[0].view(np.int64)
+
+
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in arrays.chunks(batch.column("text")):
             found, firsts, of = _paragraphs(batch.column("text")[start:stop])
-            if not len(firsts):
-                continue
-            runs = _runs(found, firsts)
-            nodes, _ = arrays.shingles(*runs, PARAGRAPH)
-            minima = arrays.minhash(*arrays.shingles(*runs, SHINGLE), BANDS * ROWS)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[start:stop].take(pa.array(of)),
-                 pa.array((firsts - found.offsets[of]).astype(np.int32)), pa.array(nodes.view(np.int64)),
-                 arrays.list_column(arrays.band_keys(minima, BANDS, ROWS))],
-                names=["doc_id", "word", "node", "bands"],
-            )
+            if len(firsts):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id")[start:stop].take(pa.array(of)),
+                     pa.array((firsts - found.offsets[of]).astype(np.int32)), pa.array(_nodes(found, firsts))],
+                    names=["doc_id", "word", "node"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,12 +99,11 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found, firsts, _ = _paragraphs(batch.column("text")[start:stop])
             if not len(firsts):
                 continue
-            nodes, _ = arrays.shingles(*_runs(found, firsts), PARAGRAPH)
+            nodes, at = np.unique(_nodes(found, firsts), return_index=True)
             data = found.data.tobytes()
             texts = [data[a:b].decode() for a, b in zip(
-                found.starts[firsts].tolist(), found.ends[firsts + PARAGRAPH - 1].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(texts, pa.string())],
-                                             names=["node", "text"])
+                found.starts[firsts[at]].tolist(), found.ends[firsts[at] + PARAGRAPH - 1].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(texts, pa.string())], names=["node", "text"])
 
 
 def _equal(a: np.ndarray, b: np.ndarray) -> int:
@@ -201,15 +208,13 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     table gives an empty result.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "doc_id long, word int, node long, bands array<long>"
-    paragraphs = saved(docs.mapInArrow(_sign, schema), "passage-signatures")
+    paragraphs = saved(docs.mapInArrow(_number, "doc_id long, word int, node long"), "passage-numbers")
 
     def texts(nodes: DataFrame) -> DataFrame:
         return texts_of(nodes, docs.mapInArrow(_texts, "node long, text string"), "passage-nodes")
 
-    joined = link_candidates(paragraphs.select(F.explode("bands").alias("bucket"), "node"), texts, _word_sets, percent,
-                             "passage-links")
-    placed = paragraphs.select("doc_id", "word", "node").join(
+    joined = link_members(shared_buckets(docs, _sign, "passage-buckets"), texts, _word_sets, percent, "passage-links")
+    placed = paragraphs.join(
         broadcast_if_small(joined, 24), "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = placed.groupBy("component").agg(
         F.min(F.struct("doc_id", "word")).alias("first"), F.max("doc_id").alias("last"))

@@ -28,6 +28,25 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Versions:
+    """Successive versions of one working table. Saving the next one deletes the folder that this object wrote for the
+    last one, so nothing else may still read that."""
+
+    def __init__(self, job: str):
+        self._job, self._written = job, None
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """``df`` written to a new folder and read back, as ``saved`` does."""
+        spark, last = df.sparkSession, self._written
+        path = run_dir(spark, self._job)
+        df.write.mode("error").parquet(path)
+        self._written = path
+        if last:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(last)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(table: DataFrame, row_bytes: int) -> DataFrame:
     """Mark a saved table of fixed-size rows for broadcast if it holds at most ``BROADCAST_BYTES``."""
     return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
