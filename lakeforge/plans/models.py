@@ -51,6 +51,15 @@ def classifier_features(recs: DataFrame) -> DataFrame:
     return recs.withColumns(cols), list(cols)
 
 
+def spread(df: DataFrame, key: str, rows_per_task: int = 250_000) -> DataFrame:
+    """``df`` dealt out by ``key`` to so many tasks that each gets about ``rows_per_task`` rows at most.
+
+    Training keeps its rows in memory, where they take many times their size in a file.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_task))
+    return df.repartition(tasks, key)
+
+
 def termination_classifier(
     spark: SparkSession, tables_dir: str, model_dir: str | None = None, test_modulus: int = 5
 ) -> DataFrame:
@@ -66,7 +75,7 @@ def termination_classifier(
         VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=15, maxDepth=4, seed=7),
     ])
-    model = pipeline.fit(train)
+    model = pipeline.fit(spread(train, "id_vinculo"))
     model.write().overwrite().save(f"{model_dir}/model")
     scored = model.transform(test).select(
         "id_vinculo", F.col("label").cast("int").alias("label"),

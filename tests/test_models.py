@@ -34,3 +34,9 @@ def test_clusters_cover_every_municipality_and_settle(spark, sf001):
 def test_unsettled_clusters_are_refused(spark, sf001):
     with pytest.raises(RuntimeError, match="not settled"):
         models.municipality_pay_clusters(spark, sf001, max_rounds=1)
+
+
+def test_training_rows_are_spread_over_tasks_by_their_number(spark):
+    one = spark.range(4000).coalesce(1)
+    sizes = models.spread(one, "id", rows_per_task=100).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) >= 40 and max(r["count"] for r in sizes) < 200 and sum(r["count"] for r in sizes) == 4000
