@@ -181,3 +181,35 @@ def test_opt_in_header_check_rejects_reordered_columns(spark, scratch):
     assert read_dataset(spark, folder, schema).count() == 1
     with pytest.raises(Exception, match="(?i)header|schema"):
         read_dataset(spark, folder, schema, Dialect(check_header=True)).collect()
+
+
+def test_archives_are_read_in_small_pieces(spark, scratch):
+    # Made-up archives: noise and line breaks in stored data, a name with a space, and a line break as the last byte.
+    from lakeforge.sources import landing as source
+
+    folder = os.path.join(scratch, "pieces")
+    os.makedirs(folder)
+    noise = b"\n\r\n\n" + os.urandom(300_000) + b"\n\n"
+    with zipfile.ZipFile(os.path.join(folder, "made up.zip"), "w") as zf:
+        zf.writestr("noise.bin", noise)
+        zf.writestr("emp_norte_000.txt", (HEADER + "\n" + "\n".join(ROWS) + "\n").encode("latin-1"))
+        zf.comment = b"ends with a line break\n"
+    with tarfile.open(os.path.join(folder, "b.tar.gz"), "w:gz") as tf:
+        info = tarfile.TarInfo("emp_sul_000.txt")
+        info.size = len(UPPER) + 1
+        tf.addfile(info, io.BytesIO((UPPER + "\n").encode("latin-1")))
+    assert [(r.archive_name, r.line_no, r.line) for r in source.archive_lines(spark, folder, ".zip").collect()] == [
+        ("made up.zip", i, line) for i, line in enumerate([HEADER, *ROWS], 1)]
+    assert [r.line for r in source.archive_lines(spark, folder, ".tar.gz").collect()] == [UPPER]
+    plan = source.archive_lines(spark, folder, ".zip")._jdf.queryExecution().toString()
+    assert "binaryFile" not in plan  # which would hold an archive in a single row
+    with open(os.path.join(folder, "made up.zip"), "rb") as fh:
+        whole = fh.read()
+    got = []
+    import pyarrow as pa
+    pieces = whole[:-1].split(b"\n")
+    batches = [pa.RecordBatch.from_pydict({"path": ["x/a.zip"] * len(p), "size": [len(whole)] * len(p), "piece": p})
+               for p in (pieces[:3], pieces[3:])]
+    for name, file in source._archive_files(iter(batches)):
+        got.append((name, file.read()))
+    assert got == [("a.zip", whole)]
