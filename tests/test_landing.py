@@ -213,3 +213,12 @@ def test_archives_are_read_in_small_pieces(spark, scratch):
     for name, file in source._archive_files(iter(batches)):
         got.append((name, file.read()))
     assert got == [("a.zip", whole)]
+
+
+def test_rows_are_converted_after_they_are_spread_over_all_tasks(spark, scratch):
+    folder = landing(os.path.join(scratch, "l"))
+    spec = IngestSpec(landing_dir=folder, table_dir="", sample_path=os.path.join(folder, "emp_norte_000.txt.gz"),
+                      file_glob="*.txt*", pay_columns=("vl_remun_media_sm", "vl_rem_marco_sc"))
+    plan = ingest.bronze_frame(spark, spec)._jdf.queryExecution().optimizedPlan().toString()
+    converted, read = plan.split("RebalancePartitions")
+    assert "replace(" in converted and "replace(" not in read
