@@ -11,6 +11,9 @@ point and restarted with the same checkpoint without losing or repeating input:
   store, with no watermark, so a correction is never dropped for arriving late, and upserts winners into a
   target table.
 
+State is kept in as many partitions as the cluster has cores: every micro-batch opens and commits each partition, which
+costs the same however few rows it holds. The checkpoint keeps the number that a query first started with.
+
 All of them use ``availableNow`` triggers by default: process what is there, in micro-batches, then stop.
 Pass ``trigger={"processingTime": "1 minute"}`` to keep running instead.
 """
@@ -20,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakeforge.config import IngestSpec
 from lakeforge.functions.names import clean_name_col
@@ -60,6 +63,19 @@ def ingest_landing_stream(
     )
 
 
+def _start_with_state(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query whose state has one partition per core of the cluster.
+
+    A query copies the session's settings when it starts, so the session has its own number back afterwards.
+    """
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def reason_counts(records: DataFrame) -> DataFrame:
     """Rows and non-NULL reasons per termination reason (the streaming aggregation)."""
     return records.groupBy("motivo_desligamento").agg(
@@ -76,13 +92,13 @@ def running_reason_counts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
 
-    return (
+    writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
     )
+    return _start_with_state(writer, counts.sparkSession)
 
 
 def merge_corrections_stream(
@@ -106,13 +122,13 @@ def merge_corrections_stream(
         )
         rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    return (
+    writer = (
         winners.writeStream.outputMode("update")
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
     )
+    return _start_with_state(writer, winners.sparkSession)
 
 
 def read_merged_corrections(spark: SparkSession, target: str) -> DataFrame:

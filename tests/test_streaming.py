@@ -41,6 +41,22 @@ def test_running_counts_survive_restarts(spark, scratch):
     assert got == {(0, 2, 2), (11, 2, 2), (None, 2, 0)}
 
 
+def test_state_has_one_partition_per_core(spark, scratch):
+    watched, counts, winners = (os.path.join(scratch, d) for d in ("in", "counts", "winners"))
+    spark.createDataFrame([(1, 10, "Motivo Desligamento", "21", dt.datetime(2021, 6, 1), "portal")], CORRECTION_SCHEMA).write.parquet(watched)
+    stream = spark.readStream.schema(CORRECTION_SCHEMA).parquet(watched)
+    before, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", cores + 5)
+    try:
+        merge_corrections_stream(stream, ["motivo_desligamento"], winners + "-ck", winners).awaitTermination()
+        running_reason_counts(stream.withColumnRenamed("new_value", "motivo_desligamento"), counts + "-ck", counts).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for name in (winners, counts):
+        assert len([d for d in os.listdir(f"{name}-ck/state/0") if d.isdigit()]) == cores
+
+
 def test_corrections_stream_keeps_the_latest_whatever_the_order(spark, scratch):
     watched, target, checkpoint = (os.path.join(scratch, d) for d in ("in", "winners", "ck"))
     t = dt.datetime(2021, 6, 1)
