@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,13 +19,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Working tables up to this many bytes may be broadcast; larger ones are joined by a shuffle.
 BROADCAST_BYTES = 16_000_000
+#: Bytes of rows that a Python task gets at once, unless the session sets its own limit.
+BATCH_BYTES = 4_000_000
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, Python tasks get at most ``BATCH_BYTES`` of rows at once, unless the session sets its own limit.
+
+    By itself Spark counts only rows, 10,000 to a batch, so a task's memory would grow with the length of the texts.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    unset = spark.conf.get(key, None) is None
+    if unset:
+        spark.conf.set(key, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(key)
 
 
 def saved(df: DataFrame, job: str) -> DataFrame:
     """``df`` written under the session's shared checkpoint folder and read back: its lineage ends there, so a lost
     executor costs one task's work and nothing upstream runs twice."""
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
